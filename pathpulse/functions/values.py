@@ -35,7 +35,7 @@ def to_int_lenient(c: Column) -> Column:
 
 def day_to_date(c: Column) -> Column:
     """A YYYY-MM-DD day as a date; anything else gives NULL."""
-    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def day_to_date_strict(c: Column) -> Column:
