@@ -27,8 +27,8 @@ DAILY_HITS = T.StructType([
     T.StructField("site_id", T.LongType()),
     T.StructField("date", T.DateType()),
     T.StructField("url", T.StringType()),
-    T.StructField("hits", T.LongType()),
     T.StructField("event", T.BooleanType()),
+    T.StructField("hits", T.LongType()),
     T.StructField("path_id", T.LongType()),
     T.StructField("title", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
@@ -38,7 +38,7 @@ DAILY_HITS_COLUMNS = [f.name for f in DAILY_HITS.fields]
 DAILY_HITS_REQUIRED = ["site_id", "date", "url", "hits", "loaded_at"]
 
 # Columns of a staged fact, before it gets its load time.
-STAGE_COLUMNS = ["site_id", "date", "url", "hits", "event", "path_id", "title"]
+STAGE_COLUMNS = ["site_id", "date", "url", "event", "hits", "path_id", "title"]
 
 RUN_LOG = T.StructType([
     T.StructField("job_name", T.StringType()),
