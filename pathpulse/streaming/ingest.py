@@ -36,7 +36,8 @@ def refresh_site_daily_views(store: FactStore, totals_path: str, dates: list) ->
     if not dates:
         return
     facts = store.facts().where(F.col("date").isin(dates) & (F.col("event") == F.lit(False)))
-    totals = facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
+    totals = (facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
+              .repartitionByRange("date", "site_id"))
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(totals_path))
 
@@ -72,7 +73,8 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, store: FactStore,
 def initialize_site_daily_views(store: FactStore, totals_path: str) -> None:
     """Write the per-site daily page-view totals of all stored facts."""
     facts = store.facts().where(F.col("event") == F.lit(False))
-    totals = facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
+    totals = (facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
+              .repartitionByRange("date", "site_id"))
     totals.write.mode("overwrite").partitionBy("date").parquet(totals_path)
 
 
