@@ -16,8 +16,8 @@ def is_number_text(c: Column) -> Column:
 
 
 def _integer_part(c: Column) -> Column:
-    # Truncation toward zero is the integer part of the text: '-2.9' -> -2.
-    return F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).cast("bigint")
+    # For number text, truncation toward zero is the text before the point: '-2.9' -> -2.
+    return F.substring_index(c, ".", 1).cast("bigint")
 
 
 def to_int_strict(c: Column, what: str = "daily value") -> Column:
@@ -34,14 +34,15 @@ def to_int_lenient(c: Column) -> Column:
 
 
 def day_to_date(c: Column) -> Column:
-    """A YYYY-MM-DD day as a date; anything else gives NULL."""
-    return F.when(c.rlike(DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    """A YYYY-MM-DD day as a date; anything else (or a day that does not exist) gives NULL.
+
+    Once the text has the exact shape, a plain cast reads it the same way a
+    yyyy-MM-dd pattern would, without a formatter per value.
+    """
+    return F.when(c.rlike(DAY_TEXT), c.try_cast("date"))
 
 
 def day_to_date_strict(c: Column) -> Column:
     """A YYYY-MM-DD day as a date; other non-null text fails the job."""
-    parsed = day_to_date(c)
-    return (F.when(c.isNull(), F.lit(None).cast("date"))
-            .when(parsed.isNotNull(), parsed)
-            .otherwise(F.raise_error(F.concat(F.lit("day is not a YYYY-MM-DD date: "), c)))
-            .cast("date"))
+    failure = F.raise_error(F.concat(F.lit("day is not a YYYY-MM-DD date: "), c)).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(day_to_date(c), failure))

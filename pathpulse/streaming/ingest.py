@@ -12,7 +12,7 @@ from pathpulse.operators import flatten
 from pathpulse.operators.upsert import latest_pull_per_key
 from pathpulse.schemas import STAGE_COLUMNS
 from pathpulse.session import join_path
-from pathpulse.sources.fact_store import FactStore
+from pathpulse.sources.fact_store import FactStore, clustered
 from pathpulse.streaming.common import LANDED_PULL, file_stream
 
 RECORD_FIELDS = ["pull_id", "pos", "site_id", "path", "path_id", "event", "title", "count", "stats"]
@@ -36,8 +36,7 @@ def refresh_site_daily_views(store: FactStore, totals_path: str, dates: list) ->
     if not dates:
         return
     facts = store.facts().where(F.col("date").isin(dates) & (F.col("event") == F.lit(False)))
-    totals = (facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
-              .repartitionByRange("date", "site_id"))
+    totals = clustered(facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views")), "site_id")
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(totals_path))
 
@@ -73,8 +72,7 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, store: FactStore,
 def initialize_site_daily_views(store: FactStore, totals_path: str) -> None:
     """Write the per-site daily page-view totals of all stored facts."""
     facts = store.facts().where(F.col("event") == F.lit(False))
-    totals = (facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
-              .repartitionByRange("date", "site_id"))
+    totals = clustered(facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views")), "site_id")
     totals.write.mode("overwrite").partitionBy("date").parquet(totals_path)
 
 
