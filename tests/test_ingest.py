@@ -1,9 +1,17 @@
 """Ingest jobs against DuckDB SQL over the same tables."""
 
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from pathpulse.plans import ingest
-from tests.oracle import assert_matches_sql
+from pathpulse.plans.common import Job
+from pathpulse.schemas import STAGE_COLUMNS
+from pathpulse.session import join_path, local_path
+from pathpulse.sources.fact_store import FactStore, site_bucket
+from tests.oracle import assert_matches_sql, assert_same_rows, spark_rows
 
 CASES = [
     (ingest.latest_pull_per_key, ingest.LATEST_PULL_PER_KEY_SQL),
@@ -23,3 +31,35 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, job, sql):
     assert_matches_sql(job(spark, sf01), sf01, sql)
+
+
+def _file_times(root: str) -> dict[str, float]:
+    base = local_path(root)
+    return {os.path.relpath(p, base): os.path.getmtime(p)
+            for p in glob.glob(os.path.join(base, "**", "*.parquet"), recursive=True)}
+
+
+def test_site_buckets_change_layout_not_facts(spark, sf01):
+    job = Job(spark, sf01, "site_buckets")
+    stage = ingest.replayed_facts(job).select(*STAGE_COLUMNS)
+    plain = FactStore(spark, join_path(job.run_dir, "plain"))
+    bucketed = FactStore(spark, join_path(job.run_dir, "bucketed"), site_buckets=4)
+    for store in (plain, bucketed):
+        store.ensure_tables()
+        store.import_facts(job.table("daily_hits"))
+        store.upsert(stage, ingest.LOAD_TIME, join_path(store.root, "work"))
+    assert_same_rows(spark_rows(bucketed.facts()), spark_rows(plain.facts()))
+    before = _file_times(bucketed.facts_path)
+    buckets = {p.split(os.sep)[1] for p in before}
+    assert len(buckets) >= 2 and buckets <= {f"site_bucket={b}" for b in range(4)}
+
+    # A load of one site rewrites only that site's bucket of the days it spans.
+    site = stage.select("site_id").first()[0]
+    one_site = stage.where(F.col("site_id") == site).withColumn("hits", F.col("hits") + 1)
+    for store in (plain, bucketed):
+        store.upsert(one_site, ingest.LOAD_TIME, join_path(store.root, "work"))
+    assert_same_rows(spark_rows(bucketed.facts()), spark_rows(plain.facts()))
+    own = f"site_bucket={spark.createDataFrame([(site,)], 'site_id bigint').select(site_bucket(4)).first()[0]}"
+    after = _file_times(bucketed.facts_path)
+    unchanged = {p for p in before if p in after and after[p] == before[p]}
+    assert {p for p in before if p.split(os.sep)[1] != own} <= unchanged
