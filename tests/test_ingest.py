@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pathpulse.operators import upsert as up
 from pathpulse.plans import ingest
 from pathpulse.plans.common import Job
 from pathpulse.schemas import STAGE_COLUMNS
@@ -63,3 +64,23 @@ def test_site_buckets_change_layout_not_facts(spark, sf01):
     after = _file_times(bucketed.facts_path)
     unchanged = {p for p in before if p in after and after[p] == before[p]}
     assert {p for p in before if p.split(os.sep)[1] != own} <= unchanged
+
+
+def test_site_buckets_with_arrival_order(spark, sf001):
+    job = Job(spark, sf001, "site_buckets_arrival")
+    pulls = up.pull_facts(job.table("hit_records").drop("created_at"), job.table("pulls"))
+    cut = pulls.agg(F.percentile_approx("batch_seq", 0.5)).first()[0]
+    later = up.latest_pull_per_key(pulls.where(F.col("batch_seq") > cut))
+    earlier = up.latest_pull_per_key(pulls.where(F.col("batch_seq") <= cut))
+    stores = [FactStore(spark, join_path(job.run_dir, name), track_arrival=True, site_buckets=n)
+              for name, n in (("plain", 1), ("bucketed", 3))]
+    for store in stores:
+        store.ensure_tables()
+        store.import_facts(job.table("daily_hits"))
+        # Later pulls first: the earlier ones must not overwrite what they staged.
+        for stage in (later, earlier):
+            store.upsert(stage.select(*STAGE_COLUMNS, "batch_seq"), ingest.LOAD_TIME,
+                         join_path(store.root, "work"))
+    plain, bucketed = (spark_rows(s.stored()) for s in stores)
+    assert plain
+    assert_same_rows(bucketed, plain)
