@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathpulse.llm import exact_dedup, license_scan, packing, round_trip, token_counts, token_files
+from pathpulse.llm import exact_dedup, jaccard_join, license_scan, packing, round_trip, token_counts, token_files
 from pathpulse.session import join_path, new_run_dir
 from pathpulse.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents by their word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
