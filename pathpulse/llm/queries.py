@@ -11,7 +11,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathpulse.llm import exact_dedup, jaccard_join, license_scan, packing, round_trip, token_counts, token_files
+from pathpulse.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    license_scan,
+    packing,
+    round_trip,
+    token_counts,
+    token_files,
+    vector_links,
+)
 from pathpulse.session import join_path, new_run_dir
 from pathpulse.sources.tables import read_table
 
@@ -58,3 +68,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their word shingles."""
     return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return vector_links.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models that never see a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    models = language_id.train(docs.where(~language_id.held_out()))
+    found = language_id.identify(docs, models)
+    return found.select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "accepted")
