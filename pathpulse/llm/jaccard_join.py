@@ -38,6 +38,8 @@ PERCENT = 80
 #: Shingles that one task holds on average, and sets that it compares with as many others.
 TASK_SHINGLES = 2_000_000
 BLOCK = 400
+#: Bytes of text hashed at once; this takes some 50 times as much memory.
+SLICE = 2 << 20
 #: Set signatures a task remembers in order to send copies only once; others are merged later.
 SEEN = 1_000_000
 
@@ -52,9 +54,15 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
 
 
+def runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """(begin, end) of each run of equal values."""
+    begins = starts_of_runs(values).tolist()
+    return list(zip(begins, begins[1:] + [len(values)], strict=True)) if begins else []
+
+
 def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             shingles, bounds = shingle_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)),
                                               pa.array(signatures(shingles, bounds))], ["doc_id", "size", "sig"])
@@ -65,7 +73,7 @@ def _cut(words: int, fragments: int):
     """Each set's shingles by fragment: the sets' signatures, how many shingles each has there, and these."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", SLICE):
             shingles, bounds = shingle_sets(batch.column("text"), words)
             sigs, sizes = signatures(shingles, bounds), np.diff(bounds)
             new = np.zeros(len(sigs), dtype=bool)
@@ -79,12 +87,11 @@ def _cut(words: int, fragments: int):
             fragment = ((shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(fragment, kind="stable")
             shingles, owners, fragment = shingles[order], owners[order], fragment[order]
-            begins = starts_of_runs(fragment)
             rows = []
-            for a, b in zip(begins, [*begins[1:], len(fragment)], strict=True):
-                runs = starts_of_runs(owners[a:b])
-                lengths = np.diff(np.append(runs, b - a)).astype(np.uint32)
-                rows.append((int(fragment[a]), sigs[owners[a:b][runs]].tobytes(), lengths.tobytes(), shingles[a:b].tobytes()))
+            for a, b in runs(fragment):
+                starts = starts_of_runs(owners[a:b])
+                lengths = np.diff(np.append(starts, b - a)).astype(np.uint32)
+                rows.append((int(fragment[a]), sigs[owners[a:b][starts]].tobytes(), lengths.tobytes(), shingles[a:b].tobytes()))
             if rows:
                 ids, *binary = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)],
@@ -97,17 +104,22 @@ def _joined(batches: Iterator[pa.RecordBatch], column: str, kind: str) -> list[n
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of one task's fragments that several sets hold, by set."""
-    batches = list(batches)
-    if not sum(b.num_rows for b in batches):
-        return
+    """The shingles that several sets hold, by set; one of the task's fragments at a time."""
+    fragments: dict[int, list[pa.RecordBatch]] = {}
+    for batch in batches:
+        for i, fragment in enumerate(batch.column("fragment").to_pylist()):
+            fragments.setdefault(fragment, []).append(batch.slice(i, 1))
+    for fragment in list(fragments):
+        yield from _shared_in(fragments.pop(fragment))
+
+
+def _shared_in(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = np.concatenate(_joined(batches, "shingles", "u8"))
     owners = np.repeat(np.concatenate(_joined(batches, "sigs", "i8")), np.concatenate(_joined(batches, "lengths", "u4")))
-    del batches
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
-    runs = starts_of_runs(shingles)
-    several = np.repeat(np.diff(np.append(runs, len(shingles))) > 1, np.diff(np.append(runs, len(shingles))))
+    same = shingles[1:] == shingles[:-1]
+    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
     shingles, owners = shingles[several], owners[several]
     order = np.lexsort((shingles, owners))
     shingles, owners = shingles[order], owners[order]
@@ -139,9 +151,9 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = np.concatenate(lists)
     order = np.lexsort((sigs, -rank, shingles))
     shingles, sigs = shingles[order], sigs[order]
-    runs = starts_of_runs(shingles)
-    sizes = np.diff(np.append(runs, len(shingles)))
-    leaders, several = np.repeat(sigs[runs], sizes), np.repeat(sizes > 1, sizes)
+    starts = starts_of_runs(shingles)
+    sizes = np.diff(np.append(starts, len(shingles)))
+    leaders, several = np.repeat(sigs[starts], sizes), np.repeat(sizes > 1, sizes)
     pairs, counts = np.unique(np.stack((sigs[several], leaders[several])), axis=1, return_counts=True) \
         if several.any() else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
     yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(counts.astype(np.int64))],

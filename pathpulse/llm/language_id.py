@@ -34,6 +34,8 @@ MARGIN = 0.5
 #: Characters that score a text's certainty; neighbouring n-grams depend on each other, so longer texts add little.
 CERTAIN_AFTER = 40
 UNKNOWN = "und"
+#: Bytes of text scored at once.
+SLICE = 2 << 20
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -89,7 +91,7 @@ class Models:
     known: dict[int, Table]
     contexts: dict[int, Table]
     unseen: float
-    limits: np.ndarray | None = None
+    limit: float = np.inf
 
     def log_probabilities(self, points: np.ndarray, order: int = ORDER, at: np.ndarray | None = None) -> np.ndarray:
         """(character, language): log P of each character after those before it."""
@@ -214,10 +216,21 @@ def train(labelled: DataFrame) -> Models:
     held = sample.where(fold == 0).toPandas()
     entropies, sizes_ = models.entropies(held["text"].tolist())
     best = entropies.min(axis=1)[sizes_ > 0]
-    models.limits = np.array([(np.quantile(best, QUANTILE) if len(best) else np.inf) + MARGIN])
+    models.limit = float(np.quantile(best, QUANTILE) + MARGIN) if len(best) else np.inf
     return models
 
 
+def predictions(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, certainty and whether the text is accepted, for each text."""
+    entropies, sizes = models.entropies(texts)
+    best, known = entropies.min(axis=1), sizes > 0
+    against = np.exp(-(entropies - best[:, None]) * np.minimum(sizes, CERTAIN_AFTER)[:, None])
+    # A few characters vary more around the mean than a long text.
+    accepted = known & (best <= models.limit + 3 / np.sqrt(np.maximum(sizes, 1)))
+    languages = np.array(models.languages, dtype=object)[entropies.argmin(axis=1)]
+    return np.where(known, languages, UNKNOWN), np.where(known, 1 / against.sum(axis=1), 0.0), accepted
+
+
 def identify(docs: DataFrame, models: Models) -> DataFrame:
     """(doc_id, lang_pred, score, accepted) for every row of ``docs`` (doc_id, text), from the text alone.
 
@@ -228,23 +241,27 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        languages = np.array(models.languages, dtype=object)
-        for batch in slices(batches, "text", 2 << 20):
-            entropies, sizes = models.entropies(batch.column("text").to_pylist())
-            best, known = entropies.min(axis=1), sizes > 0
-            against = np.exp(-(entropies - best[:, None]) * np.minimum(sizes, CERTAIN_AFTER)[:, None])
-            # A few characters vary more around the mean than a long text.
-            accepted = known & (best <= models.limits[0] + 3 / np.sqrt(np.maximum(sizes, 1)))
+        for batch in slices(batches, "text", SLICE):
+            languages, scores, accepted = predictions(shared.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(known, languages[entropies.argmin(axis=1)], UNKNOWN), pa.string()),
-                 pa.array(np.where(known, 1 / against.sum(axis=1), 0.0)), pa.array(accepted)],
+                [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores), pa.array(accepted)],
                 ["doc_id", "lang_pred", "score", "accepted"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
+def accepted_only(docs: DataFrame, models: Models) -> DataFrame:
+    """The rows of ``docs`` whose text is accepted, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            yield batch.filter(pa.array(predictions(shared.value, batch.column("text").to_pylist())[2]))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is never learnt from: one in four, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

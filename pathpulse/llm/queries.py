@@ -17,6 +17,7 @@ from pathpulse.llm import (
     language_id,
     license_scan,
     packing,
+    passages,
     round_trip,
     token_counts,
     token_files,
@@ -81,3 +82,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = language_id.train(docs.where(~language_id.held_out()))
     found = language_id.identify(docs, models)
     return found.select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that documents repeat from earlier ones."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -24,11 +24,19 @@ def _inverse(odd: np.uint64) -> np.uint64:
     return np.uint64(pow(int(odd), -1, 1 << 64))
 
 
+_KEPT_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base ** 0 to base ** (n - 1); short runs are kept for the next batch."""
+    kept = _KEPT_POWERS.get(int(base))
+    if kept is None or len(kept) < n:
+        kept = np.full(max(1, n), base, dtype=np.uint64)
+        kept[0] = 1
+        np.cumprod(kept, dtype=np.uint64, out=kept)
+        if n <= 4 << 20:
+            _KEPT_POWERS[int(base)] = kept
+    return kept[:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
