@@ -35,6 +35,10 @@ from pathpulse.session import new_run_dir
 SHINGLE_WORDS = 5
 #: Two sets link if 100 * intersection >= PERCENT * union.
 PERCENT = 80
+#: Fragments of the global order: a fixed number, so that sets are cut alike at every size, until a fragment
+#: would hold more than so many shingles.
+FRAGMENTS = 128
+FRAGMENT_SHINGLES = 4_000_000
 #: Shingles that one task holds on average, and sets that it compares with as many others.
 TASK_SHINGLES = 2_000_000
 BLOCK = 400
@@ -212,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_SHINGLES)
 
     # 1. Which shingles are shared, and which sets share enough of theirs.
-    shared = (docs.mapInArrow(_cut(words, 3 * tasks), "fragment int, sigs binary, lengths binary, shingles binary")
+    shared = (docs.mapInArrow(_cut(words, max(FRAGMENTS, total // FRAGMENT_SHINGLES)), "fragment int, sigs binary, lengths binary, shingles binary")
               .repartition(tasks, "fragment")
               .mapInArrow(_shared, "part int, sig long, shared long, shingles binary"))
     shared = written(shared, folder, "shared")
