@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from pathpulse.llm import exact_dedup, jaccard_join, language_id, packing, passages
 from pathpulse.llm.components import written
-from pathpulse.llm.queries import tokenizer_file
+from pathpulse.llm.queries import table, tokenizer_file
 from pathpulse.session import new_run_dir
-from pathpulse.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_run_dir(spark, "corpus-pipeline")
+    docs, folder = table(spark, sf_dir, "documents"), new_run_dir(spark, "corpus-pipeline")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), folder, name.replace(" ", "-"))
     return docs
