@@ -10,7 +10,7 @@ CLICK_PREFIX = "click-"
 def event_label(path: Column) -> Column:
     """The click-report label: ``path`` without one leading ``click-``."""
     return F.when(path.startswith(CLICK_PREFIX),
-                  F.substring(path, len(CLICK_PREFIX) + 1, 1 << 30)).otherwise(path)
+                  F.substr(path, F.lit(len(CLICK_PREFIX) + 1))).otherwise(path)
 
 
 def event_or_false(event: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A daily count as number text: optional sign, digits, optional fraction.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The calendar day of a series element.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_number_text(c: Column) -> Column:
@@ -29,8 +29,8 @@ def to_int_strict(c: Column, what: str = "daily value") -> Column:
 
 
 def to_int_lenient(c: Column) -> Column:
-    """Number text truncated toward zero; junk, booleans and NULL give 0."""
-    return F.coalesce(F.when(is_number_text(c), _integer_part(c)), F.lit(0).cast("bigint"))
+    """Number text truncated toward zero; junk, booleans, NULL and numbers beyond a bigint give 0."""
+    return F.coalesce(F.when(is_number_text(c), F.substring_index(c, ".", 1).try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def day_to_date(c: Column) -> Column:

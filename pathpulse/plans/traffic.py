@@ -125,7 +125,8 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paths per site and month of fetch.
 
     A mergeable HLL sketch per group: exact for small counts (its list mode)
-    and about 1% relative error beyond, in bounded memory per group.
+    and about 1% relative error beyond, in bounded memory per group.  Sketches skip
+    empty text, so each path gets a character in front.
     """
     job = Job(spark, tables_dir)
     months = job.table("pulls").select(
@@ -133,7 +134,7 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = (job.table("hit_records").where(F.col("path").isNotNull())
              .select("pull_id", "site_id", "path").join(months, "pull_id"))
     return (paths.groupBy("site_id", "month")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("path", 14)).alias("distinct_paths")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("/"), "path"), 14)).alias("distinct_paths")))
 
 
 def count_series_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

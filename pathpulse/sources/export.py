@@ -16,6 +16,11 @@ class NothingToExport(ValueError):
     """The catalog holds no tables."""
 
 
+# CSV text keeps its outer spaces, and times all their digits.
+UNCHANGED = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _nested(df: DataFrame) -> bool:
     return any(isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) for f in df.schema.fields)
 
@@ -49,6 +54,6 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
         if _nested(view):
             observed.write.mode("overwrite").parquet(target)
         else:
-            observed.write.mode("overwrite").option("header", "true").csv(target)
+            observed.write.mode("overwrite").options(**UNCHANGED).csv(target)
         written.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(written, EXPORT_RESULT)

@@ -10,6 +10,7 @@ overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,8 @@ class SnapshotStore:
         """Write ``rows`` as the next version; returns (version, rows written)."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
-        folder = join_path(self.root, f"version={version:08d}")
+        # A name of its own for each attempt: what a failed write left behind is in nobody's way.
+        folder = join_path(self.root, f"version={version:08d}-{uuid.uuid4().hex[:12]}")
         rows.write.mode("errorifexists").parquet(folder)
         written = self.spark.read.parquet(folder).count()
         stamp = now or dt.datetime.now(dt.timezone.utc)
