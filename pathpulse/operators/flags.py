@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pathpulse.operators.series import dedupe_records
 
-# Back-off levels, most specific first.
-LEVELS = ("site_path", "shape", "kind", "all")
+# Back-off levels, most specific first; the overall majority comes after them.
+LEVELS = ("site_path", "shape", "kind")
 
 
 def path_features(path: Column) -> dict[str, Column]:
@@ -23,7 +23,6 @@ def path_features(path: Column) -> dict[str, Column]:
         "site_path": F.concat_ws("\u0000", F.col("site_id").cast("string"), path),
         "shape": F.regexp_extract(path, r"^(/[^/?#]*|[^-/?#]*-?)", 1),
         "kind": F.when(path.startswith("/"), F.lit("/")).otherwise(F.lit("name")),
-        "all": F.lit(""),
     }
 
 
@@ -41,6 +40,9 @@ def learn_flag_model(labelled: DataFrame) -> dict[str, DataFrame]:
                         .agg(F.sum(F.col("event").cast("long")).alias("_events"),
                              F.count(F.lit(1)).alias("_n"))
                         .select("_value", (F.col("_events") * 2 > F.col("_n")).alias(f"_p_{level}")))
+    # Two values: small enough to send everywhere, too few to spread a join over.
+    model["kind"] = F.broadcast(model["kind"])
+    model["all"] = featured.agg((F.sum(F.col("event").cast("long")) * 2 > F.count(F.lit(1))).alias("_p_all"))
     return model
 
 
@@ -49,7 +51,7 @@ def predict_flags(records: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     out = _featured(records)
     for level in LEVELS:
         out = out.join(model[level].withColumnRenamed("_value", f"_f_{level}"), f"_f_{level}", "left")
-    pred = F.coalesce(*[F.col(f"_p_{level}") for level in LEVELS], F.lit(False))
+    pred = F.coalesce(*[F.col(f"_p_{level}") for level in LEVELS], model["all"].scalar(), F.lit(False))
     drop = [c for c in out.columns if c.startswith(("_f_", "_p_"))]
     return out.withColumn("event_pred", pred).drop(*drop)
 

@@ -14,9 +14,15 @@ from pathpulse.operators.series import (
 )
 
 
-def _require_url(url: Column) -> Column:
-    return (F.when(url.isNull(), F.raise_error(F.lit("a daily fact without url was staged")))
-            .otherwise(url))
+def require_urls(facts: DataFrame) -> DataFrame:
+    """``facts`` unchanged; one without url fails the job, whichever columns are used later.
+
+    The summed hits in the condition keep it behind the summing, so that only
+    rows that become facts are judged.
+    """
+    missing = F.col("url").isNull() & (F.col("hits") > 0)
+    failure = F.raise_error(F.lit("a daily fact without url was staged")).cast("boolean")
+    return facts.where(F.when(missing, failure).otherwise(F.lit(True)))
 
 
 def positive_elements(records: DataFrame) -> DataFrame:
@@ -36,17 +42,20 @@ def roll_up(typed: DataFrame, keys: list[str], order: Column) -> DataFrame:
                  F.max_by("title", F.when(F.col("title").isNotNull(), order)).alias("title")))
 
 
-def flatten_payload(records: DataFrame) -> DataFrame:
+def flatten_payload(records: DataFrame, since: DataFrame | None = None) -> DataFrame:
     """One daily fact per pull, date, url and event flag.
 
     Copies of a record count once; elements without a day or value are
     skipped; values convert strictly and only those above zero are summed.
-    A kept row without url fails the job.
+    A kept row without url fails the job.  With ``since`` (pull_id, start) only
+    its pulls count, and of these only days on or after their start: earlier
+    ones are dropped before the roll-up.
     """
     typed = positive_elements(records)
+    if since is not None:
+        typed = typed.join(since, "pull_id").where(F.col("date") >= F.col("start"))
     facts = roll_up(typed, ["pull_id", "site_id", "date", "url", "event"], F.col("pos"))
-    return facts.select("pull_id", "site_id", "date", _require_url(F.col("url")).alias("url"),
-                        "event", "hits", "path_id", "title")
+    return require_urls(facts).select("pull_id", "site_id", "date", "url", "event", "hits", "path_id", "title")
 
 
 def daily_rollup(records: DataFrame, pulls: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathpulse.session import join_path
-
-MAX_ROUNDS = 1000
+from pathpulse.operators.components import connected_components, written
 
 
 def identity_links(*tables: DataFrame) -> DataFrame:
@@ -21,35 +19,22 @@ def identity_links(*tables: DataFrame) -> DataFrame:
 
 
 def identity_groups(spark: SparkSession, links: DataFrame, work_dir: str) -> DataFrame:
-    """Connected components of the path/id graph within each site, by min-label propagation.
-
-    Every link starts with its own id as label; each round gives a link the
-    smallest label among links sharing its path or its id.  Each round's
-    labels are written to ``work_dir`` (cutting the lineage, so a lost
-    executor recomputes one round at most) until no label changes.  The
-    group id is the smallest path id of the group; its size is the number
-    of distinct ids in it.
+    """Connected components of the path/id graph within each site.
+
+    The ids that share a path are each linked to the smallest of them, so a
+    path with very many ids gives as many links, not all pairs.  The group
+    id is the smallest path id of the group; its size is the number of
+    distinct ids in it.
     """
-    state_path = join_path(work_dir, "round=0")
-    links.select("site_id", "path", "path_id", F.col("path_id").alias("label")) \
-        .write.mode("overwrite").parquet(state_path)
-    state = spark.read.parquet(state_path)
-    for round_no in range(1, MAX_ROUNDS + 1):
-        by_path = state.groupBy("site_id", "path").agg(F.min("label").alias("_lp"))
-        by_id = state.groupBy("site_id", "path_id").agg(F.min("label").alias("_li"))
-        nxt = (state.join(by_path, ["site_id", "path"]).join(by_id, ["site_id", "path_id"])
-               .select("site_id", "path", "path_id",
-                       F.least("label", "_lp", "_li").alias("label"),
-                       (F.least("_lp", "_li") < F.col("label")).alias("_changed")))
-        state_path = join_path(work_dir, f"round={round_no}")
-        nxt.write.mode("overwrite").parquet(state_path)
-        written = spark.read.parquet(state_path)
-        changed = written.agg(F.sum(F.col("_changed").cast("long"))).first()[0] or 0
-        state = written.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-    sizes = state.groupBy("site_id", "label").agg(F.countDistinct("path_id").alias("group_size"))
-    return (state.join(sizes, ["site_id", "label"])
-            .select("site_id", "path", "path_id", F.col("label").alias("group_id"), "group_size"))
+    links = written(links.select("site_id", "path", "path_id"), work_dir, "links")
+    lowest = links.groupBy("site_id", "path").agg(F.min("path_id").alias("_low"))
+    shared = links.join(lowest, ["site_id", "path"]).where(F.col("path_id") != F.col("_low")).select(
+        F.struct("site_id", "path_id").alias("a"),
+        F.struct("site_id", F.col("_low").alias("path_id")).alias("b"))
+    groups = connected_components(shared).select(
+        "node.site_id", "node.path_id", F.col("component.path_id").alias("_group"))
+    state = (links.join(groups, ["site_id", "path_id"], "left")
+             .select("site_id", "path", "path_id", F.coalesce("_group", "path_id").alias("group_id")))
+    sizes = state.groupBy("site_id", "group_id").agg(F.countDistinct("path_id").alias("group_size"))
+    return (state.join(sizes, ["site_id", "group_id"])
+            .select("site_id", "path", "path_id", "group_id", "group_size"))

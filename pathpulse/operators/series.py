@@ -72,7 +72,7 @@ def project_daily(elements: DataFrame) -> DataFrame:
 def cast_stage(elements: DataFrame) -> DataFrame:
     """Typed daily rows from complete elements; a bad day or daily fails the job."""
     complete = drop_incomplete(elements)
-    keep = [c for c in ("pull_id", "pos", "idx", "site_id") if c in complete.columns]
+    keep = [c for c in ("pull_id", "batch_seq", "file_name", "pos", "idx", "site_id") if c in complete.columns]
     return complete.select(
         *keep,
         day_to_date_strict(F.col("day")).alias("date"),

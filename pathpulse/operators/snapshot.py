@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathpulse.functions import created_at_utc
+from pathpulse.operators.flatten import require_urls, roll_up
+from pathpulse.operators.series import cast_stage, explode_stats, filter_positive_hits
 from pathpulse.schemas import ARRIVAL
 
 
@@ -46,6 +48,17 @@ def dedupe_by_path(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["site_id", "path", "event"])
 
 
+def snapshot_facts(rows: DataFrame) -> DataFrame:
+    """Daily facts held in a snapshot's series: one per site, date, url and flag.
+
+    Of rows equal in site, path id and path only the newest counts.  Values
+    convert and fail as they do for landed pulls.
+    """
+    newest = latest_per_key(rows, ["site_id", "path_id", "path"])
+    typed = filter_positive_hits(cast_stage(explode_stats(newest)))
+    return require_urls(roll_up(typed, ["site_id", "date", "url", "event"], F.struct(*ARRIVAL)))
+
+
 def normalise_new_rows(new: DataFrame) -> DataFrame:
     """Give freshly read hit records the snapshot's types before stacking."""
     if "created_at" in new.columns:

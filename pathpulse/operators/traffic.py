@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathpulse.functions import week_start
+from pathpulse.functions import event_label, week_start
+from pathpulse.functions.urls import canonical_page
 
 
 def page_view_facts(facts: DataFrame) -> DataFrame:
@@ -58,6 +59,27 @@ def day_over_day(facts: DataFrame) -> DataFrame:
                     (F.col("views") - F.col("prev_views")).alias("change")))
 
 
+def canonical_page_views(facts: DataFrame) -> DataFrame:
+    """Views per site and page, the spellings of one address counted together, and how many there were."""
+    return (page_view_facts(facts).groupBy("site_id", canonical_page(F.col("url")).alias("page"))
+            .agg(F.sum("hits").alias("views"), F.countDistinct("url").alias("urls")))
+
+
+def weekly_click_rates(facts: DataFrame) -> DataFrame:
+    """Clicks per site, week and event label beside the site's page views of that week.
+
+    The rate is NULL in a week without page views.  Exactly repeated facts count once.
+    """
+    weekly = facts.where(F.col("event").isNotNull()).distinct().withColumn("week_start", week_start(F.col("date")))
+    clicks = (weekly.where("event").groupBy("site_id", "week_start", event_label(F.col("url")).alias("event_label"))
+              .agg(F.sum("hits").alias("clicks")))
+    views = weekly.where("NOT event").groupBy("site_id", "week_start").agg(F.sum("hits").alias("_views"))
+    joined = clicks.join(views, ["site_id", "week_start"], "left").withColumn(
+        "page_views", F.coalesce("_views", F.lit(0).cast("bigint")))
+    return joined.select("site_id", "week_start", "event_label", "clicks", "page_views",
+                         F.when(F.col("page_views") != 0, F.col("clicks") / F.col("page_views")).alias("click_rate"))
+
+
 def heavy_paths(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Urls holding at least ``min_share`` of their site's page views.
 

@@ -36,6 +36,14 @@ def delete_matching_keys(target: DataFrame, stage: DataFrame) -> DataFrame:
             .drop("match_event"))
 
 
+def damaged_dates(target: DataFrame, stage: DataFrame) -> DataFrame:
+    """Dates that lack a staged fact: no stored row has its site, date, url and flag (NULL apart from FALSE)."""
+    t = target.select("site_id", "date", "url", "event").distinct().alias("t")
+    s = stage.alias("s")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("site_id", "date", "url", "event")]
+    return s.join(t, same, "left_anti").select("date").distinct()
+
+
 def insert_with_load_time(target: DataFrame, stage: DataFrame,
                           now: dt.datetime | None) -> DataFrame:
     """Stored rows followed by every staged row stamped with ``now``.

@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathpulse.functions import run_message, week_start
-from pathpulse.operators import flatten, upsert as up
+from pathpulse.functions import run_message
+from pathpulse.operators import flatten, runlog, snapshot, upsert as up
 from pathpulse.operators.series import RECORD_KEY
 from pathpulse.plans.common import Job, utc
 from pathpulse.plans.daily import FLATTEN_PAYLOAD_SQL as _FLAT
@@ -41,11 +41,10 @@ def replayed_facts(job: Job) -> DataFrame:
 
 
 def open_store(job: Job, seed_facts: bool = True, seed_log: bool = False) -> FactStore:
-    """A fact store in the job's folder, seeded with the stored facts and run log."""
-    store = FactStore(job.spark, join_path(job.run_dir, "warehouse"))
+    """A fact store in the job's folder over the stored facts, read in place, with their run log."""
+    store = FactStore(job.spark, join_path(job.run_dir, "warehouse"),
+                      base=job.table("daily_hits") if seed_facts else None)
     store.ensure_tables()
-    if seed_facts:
-        store.import_facts(job.table("daily_hits"))
     if seed_log:
         store.import_run_log(job.table("ingest_runs"))
     return store
@@ -93,6 +92,27 @@ def insert_with_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.facts()
 
 
+def backfill_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts, plus the path snapshot's daily counts wherever these have none."""
+    job = Job(spark, tables_dir, "backfill_from_snapshot")
+    store = open_store(job)
+    new = up.delete_matching_keys(snapshot.snapshot_facts(job.table("path_snapshot")), store.facts())
+    staged, _ = store.stage(new, job.run_dir)
+    store.import_facts(staged.withColumn("loaded_at", F.lit(LOAD_TIME).cast("timestamp")))
+    return store.facts()
+
+
+def repair_dates(store: FactStore, stage: DataFrame, now: dt.datetime, work_dir: str) -> DataFrame:
+    """Apply the facts that landed pulls stage to those dates that lack any of them; returns all facts of these dates.
+
+    Repairs what a write that failed half-way left behind.  Other dates are not touched.
+    """
+    staged, _ = store.stage(stage, work_dir)
+    dates = [r[0] for r in up.damaged_dates(store.facts(), staged).collect()]  # at most one per day
+    store.upsert(staged.where(F.col("date").isin(dates)), now, work_dir)
+    return store.facts().where(F.col("date").isin(dates))
+
+
 def enforce_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the required fact columns; a write with any is rejected."""
     job = Job(spark, tables_dir)
@@ -112,26 +132,18 @@ def weekly_ingest(store: FactStore, sites: DataFrame, pulls: DataFrame, records:
     upsert.  One success row per processed site is logged after the facts.
     """
     store.ensure_tables()
-    today = now.astimezone(dt.timezone.utc).date()
-    week = today - dt.timedelta(days=today.weekday())
-    due = sites.select("site_id").distinct()
-    if once_per_week and not force:
-        done = (store.run_log()
-                .where((F.col("job_name") == job_name) & (F.col("status") == SUCCESS)
-                       & (F.col("week_start") == F.lit(week)))
-                .select("site_id"))
-        due = due.join(done, "site_id", "left_anti")
-    latest = store.facts().groupBy("site_id").agg(F.max("date").alias("latest_date"))
-    starts = due.join(latest, "site_id", "left").select(
-        "site_id", F.greatest(F.date_sub(F.lit(today), bootstrap_days),
-                              F.date_sub("latest_date", overlap_days)).alias("start"))
-    site_pulls = (pulls.where(F.col("landed_at") <= F.lit(now))
-                  .select("pull_id", "batch_seq", "requested_start", "landed_at", "site_id")
-                  .join(starts, "site_id"))
+    week = runlog.current_week(now)
+    due = (runlog.sites_due(sites, store.run_log(), now, job_name) if once_per_week and not force else sites).select("site_id")
+    # A latest fact older than this leaves the look-back limit as the start, so older days need no reading.
+    recent = now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=bootstrap_days - overlap_days)
+    starts = runlog.incremental_start(due, store.facts().where(F.col("date") >= F.lit(recent)), now,
+                                      bootstrap_days, overlap_days)
+    site_pulls = (pulls.where(F.col("landed_at") <= F.lit(now)).join(starts, "site_id")
+                  .select("pull_id", "batch_seq", "landed_at",
+                          F.greatest("requested_start", "start_date").alias("start")))
     own = records.join(site_pulls.select("pull_id"), "pull_id", "left_semi")
-    facts = (flatten.flatten_payload(own)
-             .join(site_pulls.drop("site_id"), "pull_id")
-             .where((F.col("date") >= F.col("requested_start")) & (F.col("date") >= F.col("start"))))
+    facts = (flatten.flatten_payload(own, since=site_pulls.select("pull_id", "start"))
+             .join(site_pulls.drop("start"), "pull_id"))
     stage = up.replay_pulls(facts).select(*STAGE_COLUMNS)
     staged, _ = store.upsert_staged(stage, now, work_dir)
 
@@ -155,21 +167,33 @@ def weekly_ingest(store: FactStore, sites: DataFrame, pulls: DataFrame, records:
     return rows
 
 
+def weekly_load(spark: SparkSession, tables_dir: str, warehouse: str,
+                now: dt.datetime | None = None, force: bool = False) -> DataFrame:
+    """The scheduled weekly load: bring the store at ``warehouse`` up to date from the landed pulls.
+
+    ``now`` is the current time unless given.  The store is created on the
+    first run and built on by every later one.  Returns the run-log rows.
+    """
+    job = Job(spark, tables_dir, "weekly_load")
+    return weekly_ingest(FactStore(spark, warehouse), job.table("sites"), job.table("pulls"), _records(job),
+                         now or dt.datetime.now(dt.timezone.utc), job.run_dir, force=force)
+
+
 def _weekly(spark: SparkSession, tables_dir: str, force: bool, name: str) -> DataFrame:
     job = Job(spark, tables_dir, name)
-    store = open_store(job, seed_facts=True, seed_log=True)
+    store = open_store(job, seed_log=True)
     weekly_ingest(store, job.table("sites"), job.table("pulls"), _records(job),
                   LOAD_TIME, job.run_dir, force=force)
     return store.facts()
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weekly load of every site whose week is not yet logged."""
+    """The weekly load of every site whose week is not yet logged, as of 2026-01-05 08:00 UTC."""
     return _weekly(spark, tables_dir, False, "incremental_ingest")
 
 
 def forced_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weekly load with force set: every site is re-read."""
+    """The same load with force set: every site is re-read."""
     return _weekly(spark, tables_dir, True, "forced_rerun")
 
 
@@ -266,6 +290,28 @@ UNION ALL SELECT 'hits', CAST(count(*) FILTER (WHERE hits IS NULL) AS BIGINT) FR
 UNION ALL SELECT 'loaded_at', CAST(count(*) FILTER (WHERE loaded_at IS NULL) AS BIGINT) FROM daily_hits
 """
 
+# Stored facts, and those of the snapshot's series that have no stored counterpart.
+BACKFILL_FROM_SNAPSHOT_SQL = f"""
+WITH newest AS (
+  SELECT * FROM path_snapshot
+  QUALIFY row_number() OVER (PARTITION BY site_id, path_id, path ORDER BY batch_seq DESC, file_name DESC, pos DESC) = 1),
+typed AS (
+  SELECT s.site_id, CAST(u.e.day AS DATE) AS date, s.path AS url, s.event,
+         CAST(regexp_extract(u.e.daily, '^([+-]?[0-9]+)', 1) AS BIGINT) AS hits, s.path_id, s.title,
+         row(s.batch_seq, s.file_name, s.pos) AS arrival
+  FROM newest s, unnest(s.stats) AS u(e) WHERE u.e.day IS NOT NULL AND u.e.daily IS NOT NULL),
+fresh AS (
+  SELECT site_id, date, url, event, CAST(sum(hits) AS BIGINT) AS hits, max(path_id) AS path_id,
+         arg_max(title, arrival) FILTER (WHERE title IS NOT NULL) AS title
+  FROM typed WHERE hits > 0 GROUP BY 1, 2, 3, 4)
+SELECT site_id, date, url, event, hits, path_id, title, loaded_at FROM daily_hits
+UNION ALL
+SELECT f.*, {_NOW_SQL} FROM fresh f
+WHERE NOT EXISTS (SELECT 1 FROM daily_hits d
+                  WHERE d.site_id = f.site_id AND d.date = f.date AND d.url = f.url
+                    AND coalesce(d.event, FALSE) = coalesce(f.event, FALSE))
+"""
+
 PULL_COUNTS_SQL = f"""
 SELECT p.pull_id, p.site_id, p.hit_total,
        CAST(coalesce(r.n, 0) AS BIGINT) AS payload_rows,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathpulse.functions import utc_date
 from pathpulse.operators import reports, snapshot
 from pathpulse.operators.validation import payload_problems
 from pathpulse.plans.common import Job
@@ -12,6 +13,7 @@ from pathpulse.schemas import SNAPSHOT_COLUMNS
 from pathpulse.session import join_path
 from pathpulse.sources import payload
 from pathpulse.sources.snapshot_store import SnapshotStore
+from pathpulse.sources.tables import table_path
 
 SCAN_COLUMNS = ["response_id", "site_id", "batch_seq", "file_name", "pos",
                 "path", "path_id", "event", "title", "count", "stats"]
@@ -31,29 +33,13 @@ def _ordered(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in SNAPSHOT_COLUMNS if c in df.columns], *extra)
 
 
-def open_store(job: Job, seed: DataFrame | None = None) -> SnapshotStore:
-    """A snapshot store in the job's folder, seeded with existing rows as its first version."""
+def open_store(job: Job) -> SnapshotStore:
+    """A snapshot store in the job's folder whose first version is the landed snapshot, read in place."""
     store = SnapshotStore(job.spark, join_path(job.run_dir, "path_snapshot"))
-    if seed is not None:
-        store.write(seed)
+    store.adopt(table_path(job.tables_dir, "path_snapshot"))
     return store
 
 
-def new_rows(responses: DataFrame) -> DataFrame:
-    """Hit records of snapshot responses, with whatever keys they carry."""
-    return payload.payload_scan_inferred(responses).drop("response_id")
-
-
-def merge_into_store(store: SnapshotStore, responses: DataFrame) -> int:
-    """Merge responses into the store as a new version; returns rows written (0: unchanged)."""
-    incoming = new_rows(responses)
-    if incoming.isEmpty():
-        return 0
-    merged = snapshot.merge_snapshot(store.read(), incoming)
-    _, written = store.write(_ordered(merged))
-    return written
-
-
 def payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit records of landed responses under the fixed schema."""
     job = Job(spark, tables_dir)
@@ -79,16 +65,16 @@ def validate_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest complete snapshot version after storing the landed snapshot."""
+    """The newest complete snapshot version."""
     job = Job(spark, tables_dir, "snapshot_scan")
-    store = open_store(job, job.table("path_snapshot"))
+    store = open_store(job)
     return store.read().select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the landed snapshot as the next version and read it back."""
     job = Job(spark, tables_dir, "snapshot_write")
-    store = open_store(job, job.table("path_snapshot"))
+    store = open_store(job)
     store.write(store.read())
     return store.read().select(*SNAPSHOT_COLUMNS)
 
@@ -110,18 +96,28 @@ def dedupe_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed snapshot stacked with freshly read response records."""
     job = Job(spark, tables_dir)
-    new = snapshot.normalise_new_rows(new_rows(job.table("responses")))
+    new = snapshot.normalise_new_rows(payload.payload_scan_inferred(job.table("responses")).drop("response_id"))
     return _ordered(snapshot.union_by_name(job.table("path_snapshot"), new))
 
 
 def merge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot after merging all landed responses, newest whole row per path id."""
     job = Job(spark, tables_dir, "merge_snapshot")
-    store = open_store(job, job.table("path_snapshot"))
-    merge_into_store(store, job.table("responses"))
+    store = open_store(job)
+    store.merge_responses(job.table("responses"))
     return _ordered(store.read())
 
 
+def snapshot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed responses month by month; every version with its rows and the responses it merged."""
+    job = Job(spark, tables_dir, "snapshot_versions")
+    store = open_store(job)
+    responses = job.table("responses").withColumn("_month", F.trunc(utc_date(F.col("fetched_at")), "month"))
+    for (month,) in responses.select("_month").distinct().orderBy("_month").collect():
+        store.merge_responses(responses.where(F.col("_month") == F.lit(month)).drop("_month"))
+    return store.versions()
+
+
 def page_views_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page-view report over the merged snapshot."""
     return reports.page_views(merge_snapshot(spark, tables_dir))
@@ -180,6 +176,23 @@ QUALIFY row_number() OVER (PARTITION BY site_id, path_id
                            ORDER BY batch_seq DESC, file_name DESC, pos DESC) = 1
 """
 
+# Versions after one merge a month: keys known by then, and the month's responses (DuckDB dialect).
+SNAPSHOT_VERSIONS_SQL = f"""
+WITH monthly AS (SELECT *, date_trunc('month', fetched_at) AS month FROM responses),
+hits AS (SELECT m.month, s.site_id, s.path_id FROM ({PAYLOAD_SCAN_SQL}) s JOIN monthly m USING (response_id)),
+keys AS (
+  SELECT site_id, path_id, min(month) AS since FROM (
+    SELECT site_id, path_id, TIMESTAMPTZ '1970-01-01 00:00:00+00' AS month FROM path_snapshot
+    UNION ALL SELECT site_id, path_id, month FROM hits) GROUP BY 1, 2)
+SELECT 1 AS version, (SELECT count(*) FROM path_snapshot) AS snapshot_rows, CAST(0 AS BIGINT) AS responses,
+       CAST(NULL AS BIGINT) AS first_batch_seq, CAST(NULL AS BIGINT) AS last_batch_seq
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY month) AS INTEGER),
+       (SELECT count(*) FROM keys WHERE since <= m.month), n, low, high
+FROM (SELECT month, count(*) AS n, min(batch_seq) AS low, max(batch_seq) AS high FROM monthly
+      WHERE month IN (SELECT month FROM hits) GROUP BY month) m
+"""
+
 PAGE_VIEWS_CURRENT_SQL = f"""
 SELECT site_id, path, CAST(SUM("count") AS BIGINT) AS views
 FROM ({MERGE_SNAPSHOT_SQL}) WHERE event = FALSE

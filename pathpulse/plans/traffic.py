@@ -86,6 +86,19 @@ WHERE h.path_id IS NOT NULL AND h.title IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+WEEKLY_CLICK_RATES_SQL = """
+WITH f AS (SELECT DISTINCT *, CAST(date_trunc('week', date) AS DATE) AS week_start FROM daily_hits
+           WHERE event IS NOT NULL),
+clicks AS (
+  SELECT site_id, week_start, CASE WHEN starts_with(url, 'click-') THEN substr(url, 7) ELSE url END AS event_label,
+         CAST(sum(hits) AS BIGINT) AS clicks
+  FROM f WHERE event GROUP BY 1, 2, 3),
+views AS (SELECT site_id, week_start, CAST(sum(hits) AS BIGINT) AS page_views FROM f WHERE NOT event GROUP BY 1, 2)
+SELECT site_id, week_start, event_label, clicks, coalesce(page_views, 0) AS page_views,
+       clicks / nullif(page_views, 0) AS click_rate
+FROM clicks LEFT JOIN views USING (site_id, week_start)
+"""
+
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Job(spark, tables_dir).table("daily_hits")
@@ -137,6 +150,16 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("/"), "path"), 14)).alias("distinct_paths")))
 
 
+def canonical_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per page, whatever way its address was spelled."""
+    return traffic.canonical_page_views(_facts(spark, tables_dir))
+
+
+def weekly_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per event label and week, and their rate per page view of the site."""
+    return traffic.weekly_click_rates(_facts(spark, tables_dir))
+
+
 def count_series_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose sent total disagrees with their daily series."""
     return quality.count_series_mismatch(Job(spark, tables_dir).table("hit_records"))

@@ -20,9 +20,6 @@ HIT = T.StructType([
 
 PAYLOAD = T.StructType([T.StructField("hits", T.ArrayType(HIT))])
 
-# Typed value types of hit fields whose type is known in advance.
-KNOWN_HIT_TYPES = {f.name: f.dataType for f in HIT.fields}
-
 DAILY_HITS = T.StructType([
     T.StructField("site_id", T.LongType()),
     T.StructField("date", T.DateType()),

@@ -4,10 +4,10 @@ Three readers:
 
 * :func:`payload_scan` - a fixed schema; malformed JSON or a value of the
   wrong type fails the job; extra keys are ignored.
-* :func:`payload_scan_inferred` - the columns are whatever keys the hit
-  records carry, found by a distributed schema aggregation over all
-  bodies, so schema drift (a missing ``path_id``, a new ``max_daily``)
-  stays visible.
+* :func:`payload_scan_inferred` - the same reading of the known fields, plus
+  a column for every other key the hit records carry, found by a distributed
+  schema aggregation over all bodies, so schema drift (a missing ``path_id``,
+  a new ``max_daily``) stays visible.
 * :func:`stat_fields` - tolerant reading of the series elements.
 
 ``daily`` is always kept as the JSON value's text (``5`` gives '5', ``true``
@@ -16,70 +16,63 @@ gives 'true'), so both conversion modes can be applied later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pathpulse.schemas import KNOWN_HIT_TYPES, PAYLOAD
+from pathpulse.functions.json_text import is_one_json_value
+from pathpulse.schemas import PAYLOAD
 
 RESPONSE_META = ("response_id", "site_id", "batch_seq", "file_name")
 HIT_FIELDS = ["path", "path_id", "event", "title", "count", "stats"]
+STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+
+# A table of more columns than this means that keys are data, not field names.
+MAX_FIELDS = 2000
 
 
 def _meta(responses: DataFrame, meta) -> list[str]:
     return [c for c in meta if c in responses.columns]
 
 
+def _known_hits(body: str) -> Column:
+    """The ``hits`` array under the fixed schema; a body that is not exactly one JSON value fails the job."""
+    text = F.col(body)
+    whole = (F.when(text.isNull() | is_one_json_value(text), text)
+             .otherwise(F.raise_error(F.lit("a response body is not valid JSON")).cast("string")))
+    return F.from_json(whole, PAYLOAD, STRICT).getField("hits")
+
+
 def payload_scan(responses: DataFrame, meta=RESPONSE_META, body: str = "body") -> DataFrame:
     """One row per element of each body's ``hits`` array, ``pos`` its 0-based position."""
     keep = _meta(responses, meta)
-    parsed = responses.select(*keep, F.from_json(body, PAYLOAD, {"mode": "FAILFAST"}).alias("_p"))
-    return (parsed
-            .select(*keep, F.posexplode("_p.hits").alias("pos", "_h"))
+    return (responses
+            .select(*keep, _known_hits(body).alias("_hits"))
+            .select(*keep, F.posexplode("_hits").alias("pos", "_h"))
             .select(*keep, F.col("pos").cast("int").alias("pos"),
                     *[F.col(f"_h.{f}").alias(f) for f in HIT_FIELDS]))
 
 
-def _hit_variants(responses: DataFrame, keep: list[str], body: str, strict: bool) -> DataFrame:
-    parse = F.parse_json if strict else F.try_parse_json
-    doc = responses.select(*keep, parse(F.col(body)).alias("_v"))
-    return doc.select(*keep, F.posexplode(
-        F.try_variant_get("_v", "$.hits", "array<variant>")).alias("pos", "_h"))
-
-
-def _stats_from_variant(h: str) -> F.Column:
-    """The ``stats`` array of a hit, each element as (day, daily) text; non-objects give NULLs."""
-    elements = F.try_variant_get(h, "$.stats", "array<variant>")
-    return F.transform(elements, lambda e: F.struct(
-        F.try_variant_get(e, "$.day", "string").alias("day"),
-        F.try_variant_get(e, "$.daily", "string").alias("daily"))).cast(T.ArrayType(
-            T.StructType([T.StructField("day", T.StringType()),
-                          T.StructField("daily", T.StringType())])))
-
-
 def hit_key_types(hits: DataFrame, column: str = "_h") -> list[tuple[str, str]]:
     """Keys found in any hit record with the inferred type of their values.
 
-    Runs as one distributed aggregation; only the (bounded) list of keys
-    reaches the driver.
+    Runs as one distributed aggregation; only the list of keys reaches the
+    driver.  More than ``MAX_FIELDS`` keys cannot be columns and fail the job.
     """
     spark = hits.sparkSession
     rows = spark.sql(
         "SELECT k.key AS key, schema_of_variant_agg(k.value) AS type "
         f"FROM {{hits}} AS t, LATERAL variant_explode(t.{column}) AS k GROUP BY k.key",
-        hits=hits.select(column)).collect()
+        hits=hits.select(column)).limit(MAX_FIELDS + 1).collect()
+    if len(rows) > MAX_FIELDS:
+        raise ValueError(f"hit records carry more than {MAX_FIELDS} different keys")
     return sorted((r["key"], r["type"]) for r in rows)
 
 
-def _spark_type(key: str, variant_type: str) -> T.DataType:
-    if key in KNOWN_HIT_TYPES:
-        return KNOWN_HIT_TYPES[key]
+def _spark_type(variant_type: str) -> str:
     t = variant_type.upper()
     if t.startswith(("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")):
-        return T.LongType()
-    if t == "BOOLEAN":
-        return T.BooleanType()
-    return T.StringType()
+        return "bigint"
+    return "boolean" if t == "BOOLEAN" else "string"
 
 
 def _path(key: str) -> str:
@@ -89,25 +82,21 @@ def _path(key: str) -> str:
 def payload_scan_inferred(responses: DataFrame, meta=RESPONSE_META, body: str = "body") -> DataFrame:
     """One row per hit record with a column for every key any record carries.
 
-    Known fields keep their types; other numeric keys read as bigint,
-    booleans as boolean, anything else as JSON text.  A body that is not
-    valid JSON fails the job.
+    Known fields read as in :func:`payload_scan`, with the same failures;
+    other numeric keys read as bigint, booleans as boolean, anything else as
+    JSON text.
     """
     keep = _meta(responses, meta)
-    hits = _hit_variants(responses, keep, body, strict=True)
-    keys = hit_key_types(hits)
-    cols = []
-    for key, vtype in keys:
-        if key == "stats":
-            cols.append(_stats_from_variant("_h").alias("stats"))
-            continue
-        dtype = _spark_type(key, vtype)
-        getter = F.variant_get if key in KNOWN_HIT_TYPES else F.try_variant_get
-        cols.append(getter("_h", _path(key), dtype.simpleString()).alias(key))
-    out = hits.select(*keep, F.col("pos").cast("int").alias("pos"), *cols)
-    known = [f for f in HIT_FIELDS if f in [k for k, _ in keys]]
-    extra = [k for k, _ in keys if k not in HIT_FIELDS]
-    return out.select(*keep, "pos", *known, *extra)
+    hits = (responses
+            .select(*keep, _known_hits(body).alias("_known"),
+                    F.try_variant_get(F.parse_json(F.col(body)), "$.hits", "array<variant>").alias("_h"))
+            .select(*keep, F.posexplode(F.arrays_zip("_known", "_h")).alias("pos", "_r"))
+            .select(*keep, F.col("pos").cast("int").alias("pos"), "_r._known", "_r._h"))
+    types = dict(hit_key_types(hits))
+    known = [F.col(f"_known.{f}").alias(f) for f in HIT_FIELDS if f in types]
+    extra = [F.try_variant_get("_h", _path(key), _spark_type(kind)).alias(key)
+             for key, kind in types.items() if key not in HIT_FIELDS]
+    return hits.select(*keep, "pos", *known, *extra)
 
 
 def stat_fields(responses: DataFrame, meta=("response_id",), body: str = "body") -> DataFrame:
@@ -117,7 +106,8 @@ def stat_fields(responses: DataFrame, meta=("response_id",), body: str = "body")
     elements that are not objects give NULL for both.
     """
     keep = _meta(responses, meta)
-    hits = _hit_variants(responses, keep, body, strict=False)
+    doc = responses.where(is_one_json_value(F.col(body))).select(*keep, F.try_parse_json(F.col(body)).alias("_v"))
+    hits = doc.select(*keep, F.posexplode(F.try_variant_get("_v", "$.hits", "array<variant>")).alias("pos", "_h"))
     elements = hits.select(*keep, "pos", F.posexplode(
         F.try_variant_get("_h", "$.stats", "array<variant>")).alias("elem", "_e"))
     return elements.select(*keep, "pos", F.col("elem").cast("int").alias("elem"),

@@ -4,7 +4,8 @@ Each write goes to a new version folder; only after the data is committed
 is a row appended to a small manifest table.  Readers take the newest
 version listed in the manifest, so a version being written - or one whose
 write failed - is never read, and the version being read is never
-overwritten.
+overwritten.  Beside the manifest, a table keeps the responses that each
+version merged.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathpulse.schemas import SNAPSHOT
+from pathpulse.operators.snapshot import merge_snapshot
+from pathpulse.schemas import SNAPSHOT, SNAPSHOT_COLUMNS
 from pathpulse.session import join_path
+from pathpulse.sources.payload import payload_scan_inferred
 
 MANIFEST_SCHEMA = "version bigint, path string, rows bigint, written_at timestamp"
+MERGED_SCHEMA = "path string, response_id bigint, batch_seq bigint"
 
 
 class SnapshotStore:
@@ -27,37 +31,93 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = join_path(self.root, "_manifest")
+        self.merged_path = join_path(self.root, "_merged")
 
-    def manifest(self) -> DataFrame | None:
+    def _listed(self, path: str, schema: str) -> DataFrame:
+        """A bookkeeping table, without rows before its first write; one that cannot be read is an error."""
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return None
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def manifest(self) -> DataFrame:
+        return self._listed(self.manifest_path, MANIFEST_SCHEMA)
 
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest complete version, or None."""
-        manifest = self.manifest()
-        if manifest is None:
-            return None
-        row = manifest.orderBy(F.desc("version")).select("version", "path").first()
+        row = self.manifest().orderBy(F.desc("version")).select("version", "path").first()
         return None if row is None else (int(row["version"]), row["path"])
 
-    def read(self) -> DataFrame:
-        """The newest complete version; no rows (snapshot columns) when none exists."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """A listed version, by default the newest; no rows (snapshot columns) when none exists yet."""
+        if version is not None:
+            return self.spark.read.parquet(self._entry(version)["path"])
         latest = self.latest()
         if latest is None:
             return self.spark.createDataFrame([], SNAPSHOT)
         return self.spark.read.parquet(latest[1])
 
-    def write(self, rows: DataFrame, now: dt.datetime | None = None) -> tuple[int, int]:
-        """Write ``rows`` as the next version; returns (version, rows written)."""
+    def _entry(self, version: int):
+        row = self.manifest().where(F.col("version") == version).first()
+        if row is None:
+            raise ValueError(f"there is no snapshot version {version}")
+        return row
+
+    def _list(self, folder: str, rows: int, now: dt.datetime | None) -> int:
+        """List ``folder`` as the next version."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
+        stamp = now or dt.datetime.now(dt.timezone.utc)
+        entry = self.spark.createDataFrame([(version, folder, rows, stamp)], MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return version
+
+    def adopt(self, path: str, now: dt.datetime | None = None) -> int:
+        """List an existing Parquet table as the next version, in place; the store never changes its files."""
+        return self._list(path, self.spark.read.parquet(path).count(), now)
+
+    def restore(self, version: int, now: dt.datetime | None = None) -> int:
+        """Make a listed version the current one again, as the next version with the same rows."""
+        entry = self._entry(version)
+        return self._list(entry["path"], entry["rows"], now)
+
+    def write(self, rows: DataFrame, now: dt.datetime | None = None,
+              merged: DataFrame | None = None) -> tuple[int, int]:
+        """Write ``rows`` as the next version; returns (version, rows written).
+
+        ``merged`` are the responses that went into it, kept with the version.
+        """
         # A name of its own for each attempt: what a failed write left behind is in nobody's way.
-        folder = join_path(self.root, f"version={version:08d}-{uuid.uuid4().hex[:12]}")
+        folder = join_path(self.root, f"version-{uuid.uuid4().hex}")
         rows.write.mode("errorifexists").parquet(folder)
+        if merged is not None:
+            (merged.select(F.lit(folder).alias("path"), "response_id", "batch_seq")
+             .write.mode("append").parquet(self.merged_path))
         written = self.spark.read.parquet(folder).count()
-        stamp = now or dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame([(version, folder, written, stamp)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return version, written
+        return self._list(folder, written, now), written
+
+    def merge_responses(self, responses: DataFrame) -> int:
+        """Merge responses into the snapshot as a new version; returns rows written (0: no hits, unchanged).
+
+        The newest whole row per key wins by (batch_seq, file_name, pos), which
+        the snapshot keeps, so the result does not depend on how responses are
+        grouped or in which order the groups arrive.
+        """
+        incoming = payload_scan_inferred(responses).drop("response_id")
+        if incoming.isEmpty():
+            return 0
+        rows = merge_snapshot(self.read(), incoming)
+        extra = [c for c in rows.columns if c not in SNAPSHOT_COLUMNS]
+        return self.write(rows.select(*SNAPSHOT_COLUMNS, *extra), merged=responses)[1]
+
+    def versions(self) -> DataFrame:
+        """Every listed version: its rows, and number and range of the responses it merged."""
+        merged = (self._listed(self.merged_path, MERGED_SCHEMA).groupBy("path")
+                  .agg(F.count(F.lit(1)).alias("responses"), F.min("batch_seq").alias("first_batch_seq"),
+                       F.max("batch_seq").alias("last_batch_seq")))
+        return self.manifest().join(merged, "path", "left").select(
+            F.col("version").cast("int").alias("version"), F.col("rows").alias("snapshot_rows"),
+            F.coalesce("responses", F.lit(0).cast("bigint")).alias("responses"),
+            "first_batch_seq", "last_batch_seq")

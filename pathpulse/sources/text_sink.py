@@ -5,37 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pathpulse.session import join_path
+from pathpulse.sources.delimited import read_exact, write_exact
 
 NO_ROWS_NOTE = "no rows"
 
-# Text is written and read exactly: no trimming; NULL is written as \N so that
-# empty text stays distinct from it.
-_TSV_OPTIONS = {
-    "nullValue": "\\N",
-    "sep": "\t",
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "false",
-    "escapeQuotes": "true",
-    "multiLine": "true",
-}
-
 
 def write_tsv(report: DataFrame, path: str) -> bool:
     """Write ``report`` in its order as tab-separated text; False when it had no rows.
 
     Each part file starts with the header line, parts follow the sort order.
-    With no rows only a note file is written.
+    With no rows only a note file is written beside the header.
     """
-    if report.isEmpty():
-        spark = report.sparkSession
-        spark.createDataFrame([(NO_ROWS_NOTE,)], "note string").write.mode("overwrite").text(
-            join_path(path, "_no_rows"))
-        return False
-    report.write.mode("overwrite").options(**_TSV_OPTIONS).csv(path)
-    return True
+    write_exact(report, path, sep="\t")
+    if not read_exact(report.sparkSession, path, report.schema, sep="\t").isEmpty():
+        return True
+    report.sparkSession.createDataFrame([(NO_ROWS_NOTE,)], "note string").write.mode("overwrite").text(
+        join_path(path, "_no_rows"))
+    return False
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**_TSV_OPTIONS).csv(path)
+    return read_exact(spark, path, schema, sep="\t")

@@ -36,8 +36,10 @@ def refresh_site_daily_views(store: FactStore, totals_path: str, dates: list) ->
     if not dates:
         return
     facts = store.facts().where(F.col("date").isin(dates) & (F.col("event") == F.lit(False)))
-    totals = clustered(facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views")), "site_id")
-    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    totals = facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
+    # A row without site for each day: a day that lost its last page view is overwritten too.
+    days = store.spark.createDataFrame([(None, d, None) for d in dates], "site_id bigint, date date, views bigint")
+    (clustered(totals.unionByName(days), "site_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(totals_path))
 
 
@@ -47,6 +49,7 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, store: FactStore,
                         clock=lambda: dt.datetime.now(dt.timezone.utc)) -> StreamingQuery:
     """Apply every landed pull to the store as pulls arrive (``availableNow``).
 
+    A pull must land as one file: it replaces facts whole.
     ``store`` must track arrival.  With ``totals_path`` the per-site daily
     page-view totals are refreshed for the days each micro-batch touched.
     """
@@ -78,4 +81,4 @@ def initialize_site_daily_views(store: FactStore, totals_path: str) -> None:
 
 def read_site_daily_views(spark: SparkSession, totals_path: str) -> DataFrame:
     return (spark.read.schema("site_id bigint, views bigint, date date").parquet(totals_path)
-            .select("site_id", "date", "views"))
+            .where(F.col("site_id").isNotNull()).select("site_id", "date", "views"))

@@ -6,33 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pathpulse.operators import snapshot
 from pathpulse.operators.validation import payload_problems
-from pathpulse.schemas import SNAPSHOT_COLUMNS
 from pathpulse.session import join_path
-from pathpulse.sources import payload
 from pathpulse.sources.snapshot_store import SnapshotStore
 from pathpulse.streaming.common import LANDED_RESPONSE, file_stream
 
 QUARANTINE_SCHEMA = "response_id bigint, pos int, reason string, epoch bigint"
 
 
-def merge_batch(store: SnapshotStore, responses: DataFrame) -> int:
-    """Merge one group of responses into the store as a new version.
-
-    The newest whole row per key wins by (batch_seq, file_name, pos), which
-    the snapshot keeps, so the result does not depend on how responses are
-    grouped or in which order the groups arrive.
-    """
-    incoming = payload.payload_scan_inferred(responses).drop("response_id")
-    if incoming.isEmpty():
-        return 0
-    merged = snapshot.merge_snapshot(store.read(), incoming)
-    extra = [c for c in merged.columns if c not in SNAPSHOT_COLUMNS]
-    _, written = store.write(merged.select(*SNAPSHOT_COLUMNS, *extra))
-    return written
-
-
 def start_stream_merge(spark: SparkSession, landing_dir: str, store: SnapshotStore,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
                        quarantine_path: str | None = None) -> StreamingQuery:
@@ -53,9 +34,10 @@ def start_stream_merge(spark: SparkSession, landing_dir: str, store: SnapshotSto
             (problems.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("epoch").parquet(quarantine_path))
-            rejected = problems.select("response_id").distinct()
+            rejected = (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+                        .where(F.col("epoch") == epoch_id).select("response_id").distinct())
             responses = responses.join(rejected, "response_id", "left_anti")
-        merge_batch(store, responses)
+        store.merge_responses(responses)
 
     stream = file_stream(spark, landing_dir, LANDED_RESPONSE, max_files_per_trigger)
     return (stream.writeStream

@@ -26,6 +26,7 @@ CASES = [
     (ingest.pull_corrections, ingest.PULL_CORRECTIONS_SQL),
     (ingest.incremental_ingest, ingest.INCREMENTAL_INGEST_SQL),
     (ingest.forced_rerun, ingest.FORCED_RERUN_SQL),
+    (ingest.backfill_from_snapshot, ingest.BACKFILL_FROM_SNAPSHOT_SQL),
 ]
 
 

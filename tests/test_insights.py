@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from pathpulse.operators import flags, forecast
+from pathpulse.operators.identity import identity_groups
 from pathpulse.plans import export, insights
+from pathpulse.session import new_run_dir
 from pathpulse.sources.tables import read_table
 from tests.oracle import assert_matches_sql, duck
 
@@ -59,6 +61,13 @@ def test_identity_groups_follow_chains(spark):
     assert got[(2, "/a", 7)] == (7, 1)
 
 
+def test_identity_groups_follow_a_long_chain(spark):
+    # Made-up links: each path is shared by two neighbouring ids.
+    links = spark.range(2000).selectExpr("1L AS site_id", "concat('/', id) AS path", "explode(array(id, id + 1)) AS path_id")
+    out = identity_groups(spark, links, new_run_dir(spark, "ids"))
+    assert [tuple(r) for r in out.select("group_id", "group_size").distinct().collect()] == [(0, 2001)]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_flag_fill_holdout_accuracy(spark, request, which):
     records = read_table(spark, request.getfixturevalue(which), "hit_records")
@@ -101,6 +110,12 @@ def test_export_tables_counts(spark, request, which):
     assert_matches_sql(export.export_tables(spark, tables), tables, export.EXPORT_TABLES_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_exports_come_back_unchanged(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_matches_sql(export.export_round_trip(spark, tables), tables, export.EXPORT_ROUND_TRIP_SQL)
+
+
 def test_export_needs_tables(spark):
     from pathpulse.sources.export import NothingToExport, export_tables
     with pytest.raises(NothingToExport):

@@ -16,6 +16,7 @@ CASES = [
     (snapshot.merge_snapshot, snapshot.MERGE_SNAPSHOT_SQL),
     (snapshot.page_views_current, snapshot.PAGE_VIEWS_CURRENT_SQL),
     (snapshot.click_events_current, snapshot.CLICK_EVENTS_CURRENT_SQL),
+    (snapshot.snapshot_versions, snapshot.SNAPSHOT_VERSIONS_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (traffic.repeated_landings, traffic.REPEATED_LANDINGS_SQL),
     (traffic.late_elements, traffic.LATE_ELEMENTS_SQL),
     (traffic.title_changes, traffic.TITLE_CHANGES_SQL),
+    (traffic.weekly_click_rates, traffic.WEEKLY_CLICK_RATES_SQL),
 ]
 
 
