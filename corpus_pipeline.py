@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathpulse.llm import exact_dedup, jaccard_join, language_id, packing, passages
-from pathpulse.llm.components import written
+from pathpulse.operators.components import written
 from pathpulse.llm.queries import table, tokenizer_file
 from pathpulse.session import new_run_dir
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathpulse.llm.arrow import slices
-from pathpulse.llm.components import written
+from pathpulse.operators.components import written
 from pathpulse.llm.jaccard_join import SLICE, runs, starts_of_runs
 from pathpulse.llm.shingles import gram_hashes, word_hashes
 from pathpulse.session import new_run_dir
