@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +66,6 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
 
 def read_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An exported table as its export wrote it, names, order and types of the columns included."""
-    import json
-
     schema = T.StructType.fromJson(json.loads(spark.read.text(_schema_path(out_dir, name)).first()[0]))
     target = join_path(out_dir, name)
     return spark.read.schema(schema).parquet(target) if _nested(schema) else read_exact(spark, target, schema)
