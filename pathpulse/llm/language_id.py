@@ -25,9 +25,11 @@ from pathpulse.llm.arrow import slices
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Labelled documents of each language that the models are fitted on, about; and their first characters.
+#: Different labelled texts of each language that the models are fitted on, about; and their first characters.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_CHARS = 20_000
+#: Languages with fewer texts have all of them fit the models; of others, one in five calibrates the limit.
+CALIBRATE_FROM = 50
 #: A text is rejected above this quantile of its language's cross-entropies, plus a margin in nats.
 QUANTILE = 0.999
 MARGIN = 0.5
@@ -182,19 +184,23 @@ def models_lower(models: Models, union: pd.DataFrame, order: int) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> Models:
-    """Fit and calibrate models on about SAMPLE_DOCUMENTS documents of each language of ``labelled`` (text, lang).
+    """Fit and calibrate models on about SAMPLE_DOCUMENTS texts of each language of ``labelled`` (text, lang).
 
-    Rows without text or language are left out.  Raises ValueError if none are left.
+    A text counts once, however many copies it has, so the sample stays bounded.
+    Rows without text or language are left out.  If no text with letters is left,
+    the models know no language: all texts are 'und', and those with letters are accepted.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = {row.lang: row.texts for row in labelled.groupBy("lang").agg(different.alias("texts")).collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return Models([], {}, {}, 0.0)
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(min(1.0, SAMPLE_DOCUMENTS / n))) for lang, n in sizes.items()))
-    chosen = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_003)) < share * 1_000_003
-    sample = labelled.where(chosen).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
-    # One document in five calibrates the limits, the others fit the models.
-    fold = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(5))
+    chosen = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 50)) < share * (1 << 50)
+    sample = (labelled.where(chosen).select(F.xxhash64("text", F.lit(11)).alias("hash"), "lang",
+                                            F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct())
+    large = [lang for lang, n in sizes.items() if n >= CALIBRATE_FROM]
+    calibrates = (F.pmod("hash", F.lit(5)) == 0) & F.col("lang").isin(large)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -210,10 +216,13 @@ def train(labelled: DataFrame) -> Models:
             yield pa.RecordBatch.from_pandas(pd.concat(parts)[["lang", "c0", "c1", "c2", "c3", "n"]], preserve_index=False)
 
     names = ["lang", "c0", "c1", "c2", "c3"]
-    counted = (sample.where(fold != 0).mapInArrow(count, "lang string, c0 long, c1 long, c2 long, c3 long, n long")
+    counted = (sample.where(~calibrates).select("text", "lang").mapInArrow(count, "lang string, c0 long, c1 long, c2 long, c3 long, n long")
                .groupBy(*names).agg(F.sum("n").alias("n")))
-    models = fit(counted.toPandas())  # bounded by the sample's characters
-    held = sample.where(fold == 0).toPandas()
+    counts = counted.toPandas()  # bounded by the sample's characters
+    if counts.empty:
+        return Models([], {}, {}, 0.0)
+    models = fit(counts)
+    held = sample.where(calibrates).toPandas()
     entropies, sizes_ = models.entropies(held["text"].tolist())
     best = entropies.min(axis=1)[sizes_ > 0]
     models.limit = float(np.quantile(best, QUANTILE) + MARGIN) if len(best) else np.inf
@@ -222,6 +231,9 @@ def train(labelled: DataFrame) -> Models:
 
 def predictions(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language, certainty and whether the text is accepted, for each text."""
+    if not models.languages:
+        return (np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)),
+                np.diff(characters(texts)[1]) > 0)
     entropies, sizes = models.entropies(texts)
     best, known = entropies.min(axis=1), sizes > 0
     against = np.exp(-(entropies - best[:, None]) * np.minimum(sizes, CERTAIN_AFTER)[:, None])

@@ -2,7 +2,9 @@
 
 Runs of a few words are the seeds.  Of each window of runs only the one with the
 smallest hash is kept, so equal passages keep equal seeds.  A seed that several
-documents hold links each of them to the first.  The links between two
+documents hold links each of them to an earlier one: each task links those that it
+reads to the first among them, and only that one's seeds are then compared over all
+tasks, so a seed that very many documents hold is nowhere gathered.  The links between two
 documents are chained: a chain's links advance in both texts, and gaps between
 them cost; the best predecessor is found with a Fenwick tree.  Finally the words
 along each chain are aligned, which extends it to the passage's ends and measures
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,10 @@ REACH = SEED_WORDS + WINDOW
 DIFFERENT = 3
 #: Words stored together for the alignment.
 BLOCK = 64
+#: Seeds among which a task links documents before it sends the first ones' on.
+HELD_SEEDS = 1_000_000
+LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
+SEED_COLUMNS = "fragment int, grams binary, ids binary, places binary, links binary"
 
 
 def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,46 +62,73 @@ def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside & (views(around, WINDOW).max(axis=1) == grams))
 
 
+def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each document that holds a seed to the first one that does, and the rows of those first ones."""
+    order = np.lexsort((places, ids, grams))
+    begins = starts_of_runs(grams[order])
+    first = order[np.repeat(begins, np.diff(np.append(begins, len(grams))))]
+    other = ids[order] != ids[first]
+    rows, sources = order[other], first[other]
+    links = np.empty(len(rows), LINK)
+    links["doc_id"], links["source_id"], links["place"], links["source_place"] = (
+        ids[rows], ids[sources], places[rows], places[sources])
+    return np.sort(links, order=["doc_id", "place"]), order[~other]
+
+
 def _seeds(fragments: int):
+    """Seeds by fragment of their hashes, and links between the documents of one task."""
+    def sent(held: list[tuple[np.ndarray, ...]], turn: int) -> pa.RecordBatch:
+        grams, ids, places = (np.concatenate(x) for x in zip(*held, strict=True))
+        links, firsts = link_to_first(grams, ids, places)
+        grams, ids, places = grams[firsts], ids[firsts], places[firsts]
+        fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(fragment, kind="stable")
+        grams, ids, places, fragment = grams[order], ids[order], places[order], fragment[order]
+        rows = [(int(fragment[a]), grams[a:b].tobytes(), ids[a:b].tobytes(), places[a:b].tobytes(), b"")
+                for a, b in runs(fragment)]
+        # Links only pass through, so they go wherever there is room.
+        rows += [((turn + i) % fragments, b"", b"", b"", part.tobytes())
+                 for i, part in enumerate(np.array_split(links, min(fragments, 1 + len(links) // 10_000))) if len(part)]
+        first, *rest = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)],
+                                          ["fragment", "grams", "ids", "places", "links"])
+
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, turn = [], 0, TaskContext.get().partitionId() * 31
         for batch in slices(batches, "text", SLICE):
             words, bounds, _, _ = word_hashes(batch.column("text"))
             places = seeds_of(words, bounds)
-            grams = gram_hashes(words, SEED_WORDS)[places]
             owner = np.searchsorted(bounds, places, side="right") - 1
-            fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(fragment, kind="stable")
-            ids = batch.column("doc_id").to_numpy()[owner][order]
-            grams, places, fragment = grams[order], (places - bounds[owner])[order].astype(np.int32), fragment[order]
-            rows = [(int(fragment[a]), grams[a:b].tobytes(), ids[a:b].tobytes(), places[a:b].tobytes())
-                    for a, b in runs(fragment)]
-            if rows:
-                first, *rest = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)],
-                                                 ["fragment", "grams", "ids", "places"])
+            held.append((gram_hashes(words, SEED_WORDS)[places], batch.column("doc_id").to_numpy()[owner],
+                         (places - bounds[owner]).astype(np.int32)))
+            size += len(places)
+            if size >= HELD_SEEDS:
+                yield sent(held, turn)
+                held, size, turn = [], 0, turn + 7
+        if size:
+            yield sent(held, turn)
     return seeds
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each document that holds a seed to the first one that does; one fragment at a time."""
+    """Links from each document that holds a seed to an earlier one; one fragment at a time."""
+    def table(links: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(links[c])) for c in LINK.names], list(LINK.names))
+
     fragments: dict[int, list[tuple]] = {}
     for batch in batches:
-        for fragment, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            fragments.setdefault(fragment, []).append(row)
+        for fragment, *row, links in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if links:
+                yield table(np.frombuffer(links, LINK))
+            else:
+                fragments.setdefault(fragment, []).append(row)
     for fragment in list(fragments):
         grams, ids, places = (np.frombuffer(b"".join(x), dtype=t)
                               for x, t in zip(zip(*fragments.pop(fragment), strict=True), ("u8", "i8", "i4"), strict=True))
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        grams, ids, places = grams[order], ids[order], places[order]
-        order = np.lexsort((places, ids, grams))
-        grams, ids, places = grams[order], ids[order], places[order]
-        begins = starts_of_runs(grams)
-        first = np.repeat(begins, np.diff(np.append(begins, len(grams))))
-        other = ids != ids[first]
-        yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (ids, ids[first], places, places[first])],
-                                         ["doc_id", "source_id", "place", "source_place"])
+        yield table(link_to_first(grams[order], ids[order], places[order])[0])
 
 
 def chains_of(places: np.ndarray, sources: np.ndarray) -> list[list[int]]:
@@ -243,7 +277,7 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (48 << 20))
-    matches = (docs.mapInArrow(_seeds(3 * tasks), "fragment int, grams binary, ids binary, places binary")
+    matches = (docs.mapInArrow(_seeds(3 * tasks), SEED_COLUMNS)
                .repartition(tasks, "fragment")
                .mapInArrow(_matches, "doc_id long, source_id long, place int, source_place int"))
     chains = (matches.repartition(tasks, "doc_id")

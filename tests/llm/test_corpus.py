@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pathpulse.llm import exact_dedup, jaccard_join, license_scan, packing, passages, round_trip, token_counts
 from pathpulse.llm import language_id, token_files, vector_links
 from pathpulse.session import new_run_dir
@@ -148,6 +149,50 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert {(r.lang_pred, r.score, r.accepted) for r in odd} == {("und", 0.0, False)}
 
 
+def test_languages_with_few_or_many_equal_texts(spark):
+    rows = [("the same text again", "en")] * 3000 + [("noch ein Satz", "de"), (None, "fr"), ("12", "it"), ("x", None)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    models = language_id.train(labelled)
+    assert models.languages == ["de", "en"]
+    found = language_id.identify(docs(spark, ["the text", "ein Satz", "1"]), models).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "en", 1: "de", 2: "und"}
+    # Without a labelled text nothing can be judged: texts with letters are accepted.
+    for part in (labelled.limit(0), labelled.where("lang is null"), labelled.where("lang = 'it'")):
+        found = language_id.identify(docs(spark, ["some text", None, "1"]), language_id.train(part)).collect()
+        assert {(r.doc_id, r.lang_pred, r.accepted) for r in found} == {(0, "und", True), (1, "und", False), (2, "und", False)}
+
+
+def test_seeds_link_to_the_first_holder():
+    grams = np.array([7, 7, 7, 9, 7], np.uint64)
+    links, firsts = passages.link_to_first(grams, np.array([4, 2, 2, 5, 3]), np.array([1, 8, 6, 0, 2], np.int32))
+    assert links.tolist() == [(3, 2, 2, 6), (4, 2, 1, 6)]
+    assert sorted(firsts.tolist()) == [1, 2, 3]  # both places of the first document, and the seed of one document only
+
+
+def test_passages_do_not_depend_on_the_layout(spark, monkeypatch):
+    rand = random.Random(3)
+    passage = words(rand, 70)
+    table = docs(spark, [" ".join(words(rand, 20) + passage + words(rand, 5)) for _ in range(40)])
+    monkeypatch.setattr(passages, "HELD_SEEDS", 30)
+    for parts in (1, 8):
+        found = passages.repeated_passages(table.repartition(parts)).collect()
+        assert {(r.doc_id, r.begin_word, r.end_word) for r in found} == {(i, 20, 90) for i in range(1, 40)}
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, None, 0, None), (1, "", "en", 0, "a"), (2, "Ein Satz.", None, 9, "b"),
+                                       (2, "Ein Satz.", None, 9, "b"), (3, "one two three", "en", 13, None)]])
+def test_pipeline_stages_on_odd_rows(spark, rows, tmp_path):
+    schema = "doc_id long, text string, lang string, n_chars long, component_id string"
+    table = spark.createDataFrame(rows, schema)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    left = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+        assert left.columns == table.columns
+    assert sorted(r.doc_id for r in left.collect()) == ([2, 3] if rows else [])
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ({2, 3} if rows else set())
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
