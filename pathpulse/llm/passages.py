@@ -86,8 +86,8 @@ def _seeds(fragments: int):
         grams, ids, places, fragment = grams[order], ids[order], places[order], fragment[order]
         rows = [(int(fragment[a]), grams[a:b].tobytes(), ids[a:b].tobytes(), places[a:b].tobytes(), b"")
                 for a, b in runs(fragment)]
-        # Links only pass through, so they go wherever there is room.
-        rows += [((turn + i) % fragments, b"", b"", b"", part.tobytes())
+        # Links only pass through, so they go wherever there is room.  Column by column they compress well.
+        rows += [((turn + i) % fragments, b"", b"", b"", b"".join(part[c].tobytes() for c in LINK.names))
                  for i, part in enumerate(np.array_split(links, min(fragments, 1 + len(links) // 10_000))) if len(part)]
         first, *rest = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)],
@@ -112,14 +112,16 @@ def _seeds(fragments: int):
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from each document that holds a seed to an earlier one; one fragment at a time."""
-    def table(links: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(links[c])) for c in LINK.names], list(LINK.names))
+    def passed(links: bytes) -> pa.RecordBatch:
+        size, begins = len(links) // LINK.itemsize, [LINK.fields[c][1] for c in LINK.names]
+        return pa.RecordBatch.from_arrays([pa.array(np.frombuffer(links, LINK[c], size, size * begin))
+                                           for c, begin in zip(LINK.names, begins, strict=True)], list(LINK.names))
 
     fragments: dict[int, list[tuple]] = {}
     for batch in batches:
         for fragment, *row, links in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if links:
-                yield table(np.frombuffer(links, LINK))
+                yield passed(links)
             else:
                 fragments.setdefault(fragment, []).append(row)
     for fragment in list(fragments):
@@ -128,7 +130,8 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        yield table(link_to_first(grams[order], ids[order], places[order])[0])
+        links, _ = link_to_first(grams[order], ids[order], places[order])
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(links[c])) for c in LINK.names], list(LINK.names))
 
 
 def chains_of(places: np.ndarray, sources: np.ndarray) -> list[list[int]]:
