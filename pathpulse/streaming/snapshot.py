@@ -36,7 +36,10 @@ def start_stream_merge(spark: SparkSession, landing_dir: str, store: SnapshotSto
              .partitionBy("epoch").parquet(quarantine_path))
             rejected = (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
                         .where(F.col("epoch") == epoch_id).select("response_id").distinct())
-            responses = responses.join(rejected, "response_id", "left_anti")
+            # Written, or else the optimizer may read the rejected bodies too, ahead of the join.
+            accepted = join_path(checkpoint_dir, "accepted", f"epoch={epoch_id}")
+            responses.join(rejected, "response_id", "left_anti").write.mode("overwrite").parquet(accepted)
+            responses = spark.read.parquet(accepted)
         store.merge_responses(responses)
 
     stream = file_stream(spark, landing_dir, LANDED_RESPONSE, max_files_per_trigger)
