@@ -7,13 +7,14 @@ reads to the first among them, and only that one's seeds are then compared over
 tasks, so a seed that very many documents hold is nowhere gathered.  The links between two
 documents are chained: a chain's links advance in both texts, and gaps between
 them cost; the best predecessor is found with a Fenwick tree.  Finally the words
-along each chain are aligned, which extends it to the passage's ends and measures
-how much of it agrees.
+along each chain are aligned, which extends it to the passages' ends and cuts it
+where too little agrees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,10 @@ PASSAGE_WORDS = 50
 AGREEMENT = 0.8
 #: What a word skipped in either text costs a chain; a seed is worth its words.
 GAP_COST = 0.1
-#: A passage may reach this far beyond its outermost seeds, and ends after this many different words in a row.
+#: Shares of the agreement at which gaps are bridged, one after the other.
+BRIDGED = (0.6, 0.8, 1.0)
+#: A passage may reach this far beyond its outermost seeds.
 REACH = SEED_WORDS + WINDOW
-DIFFERENT = 3
 #: Words stored together for the alignment.
 BLOCK = 64
 #: Seeds among which a task links documents before it sends the first ones' on.
@@ -134,38 +136,50 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(links[c])) for c in LINK.names], list(LINK.names))
 
 
-def chains_of(places: np.ndarray, sources: np.ndarray) -> list[list[int]]:
-    """Split links, sorted by place, into chains that advance in both texts; returns their rows.
+def stretches_of(places: np.ndarray, sources: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of one pair of texts that keep their distance, as stretches: the rows of their first and last links."""
+    order = np.lexsort((places, places - sources, pairs))
+    places, shifts, pairs = places[order], (places - sources)[order], pairs[order]
+    new = (pairs[1:] != pairs[:-1]) | (shifts[1:] != shifts[:-1]) | (places[1:] - places[:-1] > REACH)
+    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), new)))
+    return order[begins], order[np.append(begins[1:], len(order))[:len(begins)] - 1]
 
-    A chain's score is its seeds' words less GAP_COST for every word between
-    seeds in either text.  As the cost is a sum over both texts, the best
+
+def chains_of(first: np.ndarray, last: np.ndarray) -> list[list[int]]:
+    """Join stretches, sorted by place, to chains that advance in both texts; returns their rows.
+
+    ``first`` and ``last`` hold the (place, source place) of each stretch's outer
+    links.  A chain's score is its stretches' words less GAP_COST for every word
+    between them in either text.  As the cost is a sum over both texts, the best
     predecessor has the largest score plus GAP_COST times its position, among
     those before in the source: a prefix maximum.
     """
-    ranks = np.unique(sources, return_inverse=True)[1].tolist()
-    size = max(ranks, default=-1) + 2
+    if len(first) == 1:
+        return [[0]]
+    ranks = np.unique(np.concatenate((first[:, 1], last[:, 1])), return_inverse=True)[1].tolist()
+    size = max(ranks) + 2
     best: list[tuple[float, int]] = [(-1.0, -1)] * size  # Fenwick tree of prefix maxima
     scores, before = [], []
-    rows = list(zip(places.tolist(), sources.tolist(), ranks, strict=True))
-    waiting: list[int] = []
-    for i, (place, source, rank) in enumerate(rows):
-        while waiting and rows[waiting[0]][0] < place:  # links of one place never follow each other
-            j = waiting.pop(0)
-            entry, at = (scores[j] + GAP_COST * (rows[j][0] + rows[j][1]), j), rows[j][2] + 1
+    ends = last.tolist()
+    waiting: list[tuple[int, int]] = []
+    for i, (place, source) in enumerate(first.tolist()):
+        while waiting and waiting[0][0] < place:  # a stretch is followed only by those that begin after its last link
+            j = heappop(waiting)[1]
+            entry, at = (scores[j] + GAP_COST * sum(ends[j]), j), ranks[len(first) + j] + 1
             while at < size:
                 if entry > best[at]:
                     best[at] = entry
                 at += at & -at
-        top, at = (-1.0, -1), rank
+        top, at = (-1.0, -1), ranks[i]
         while at > 0:
             top = max(top, best[at])
             at -= at & -at
         gained = top[0] - GAP_COST * (place + source) if top[1] >= 0 else 0.0
-        scores.append(SEED_WORDS + max(0.0, gained))
+        scores.append(ends[i][0] - place + SEED_WORDS + max(0.0, gained))
         before.append(top[1] if gained > 0 else -1)
-        waiting.append(i)
-    used, chains = [False] * len(rows), []
-    for i in sorted(range(len(rows)), key=lambda i: -scores[i]):
+        heappush(waiting, (ends[i][0], i))
+    used, chains = [False] * len(first), []
+    for i in sorted(range(len(first)), key=lambda i: -scores[i]):
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
@@ -181,15 +195,19 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches, schema=pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()),
                                                              ("place", pa.int32()), ("source_place", pa.int32())]))
     ids, others, places, sources = (table[c].to_numpy() for c in table.column_names)
-    order = np.lexsort((sources, places, others, ids))
+    order = np.lexsort((others, ids))
     ids, others, places, sources = ids[order], others[order], places[order], sources[order]
-    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(ids)), bool), (ids[1:] != ids[:-1]) | (others[1:] != others[:-1]))))
+    pairs = np.cumsum(np.concatenate((np.zeros(min(1, len(ids)), bool), (ids[1:] != ids[:-1]) | (others[1:] != others[:-1]))))
+    first, last = stretches_of(places, sources, pairs)
+    order = np.lexsort((sources[first], places[first], pairs[first]))
+    first, last = first[order], last[order]
+    stretches = np.stack((places[first], sources[first], places[last] + SEED_WORDS), axis=1).astype("<i4")
+    ends = np.stack((places[last], sources[last]), axis=1)
     rows = []
-    for a, b in zip(begins.tolist(), begins[1:].tolist() + [len(ids)] * bool(len(ids)), strict=True):
-        for chain in chains_of(places[a:b], sources[a:b]):
-            at = a + np.array(chain)
-            anchors = np.stack((places[at], sources[at]), axis=1).astype("<i4")
-            rows.append((ids[a], others[a], *anchors[0], *(anchors[-1] + SEED_WORDS), anchors.tobytes()))
+    for a, b in runs(pairs[first]):
+        for chain in chains_of(stretches[a:b, :2], ends[a:b]):
+            anchors = stretches[a:b][chain]
+            rows.append((ids[first[a]], others[first[a]], *anchors[0, :2], *(ends[a + chain[-1]] + SEED_WORDS), anchors.tobytes()))
     if rows:
         *numbers, anchors = zip(*rows, strict=True)
         yield pa.RecordBatch.from_arrays(
@@ -211,58 +229,100 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(words, pa.binary())], ["text_id", "block", "words"])
 
 
-def align(words: np.ndarray, sources: np.ndarray, anchors: np.ndarray) -> tuple[int, int, int]:
-    """(begin, end, equal words) of the passage along a chain, as positions in ``words``.
+def align(words: np.ndarray, sources: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which of ``words`` agree with the source along a chain of stretches (place, source place, end).
 
-    Between two seeds the words that agree are counted from both sides of the
-    gap.  Beyond the outermost seeds the passage goes on word by word.
+    Before the first stretch and after the last one, words are compared at the
+    same distance.  If the gap between two stretches is longer in one text, its
+    words follow the first stretch up to the place where most agree, then the second.
     """
-    def agree(a: np.ndarray, b: np.ndarray) -> int:
-        n = min(len(a), len(b))
-        if len(a) == len(b):
-            return int((a == b).sum())
-        ahead = np.append(a[:n] == b[:n], False).argmin()
-        behind = np.append(a[len(a) - n:][::-1] == b[len(b) - n:][::-1], False).argmin()
-        return int(min(n, ahead + behind))
-
-    def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-        reach, equal, total = 0, 0, 0
-        for i, same in enumerate((a[:min(len(a), len(b))] == b[:min(len(a), len(b))]).tolist()):
-            if same:
-                total += 1
-                reach, equal = i + 1, total
-            elif i - reach >= DIFFERENT - 1:
+    equal = np.zeros(len(words), dtype=bool)
+    steps = anchors.tolist()
+    begin, source, _ = steps[0]
+    before = min(begin, source)
+    equal[begin - before:begin] = words[begin - before:begin] == sources[source - before:source]
+    for (a, b, end), (c, d, _) in zip(steps, steps[1:], strict=False):
+        end -= max(0, end - c, b + end - a - d)  # neighbours may share a few words
+        equal[a:end] = words[a:end] == sources[b:b + end - a]
+        own, other = words[end:c], sources[b + end - a:d]
+        n = min(len(own), len(other))
+        if n:
+            ahead, behind = own[:n] == other[:n], own[len(own) - n:] == other[len(other) - n:]
+            gains = np.concatenate(([0], np.cumsum(ahead))) + np.concatenate((np.cumsum(behind[::-1])[::-1], [0]))
+            turn = int(gains.argmax())
+            equal[end:end + turn] = ahead[:turn]
+            equal[c - n + turn:c] = behind[turn:]
+    begin, source, _ = steps[-1]
+    after = min(len(words) - begin, len(sources) - source)
+    equal[begin:begin + after] = words[begin:begin + after] == sources[source:source + after]
+    return equal
+
+
+def joined_runs(runs_: list[tuple[int, int]], share: float) -> list[list[tuple[int, int]]]:
+    """Join runs of equal words across the gaps that both sides make up for.
+
+    A word that agrees counts 1 - share, another one -share.  In the result every
+    beginning and every end of a group has a sum above zero (the maximal scoring
+    subsequences of Ruzzo and Tompa), so unlike text separates its neighbours
+    however long these are.
+    """
+    done: list = []
+    found: list[tuple[float, float, int, int]] = []  # sums before and after, first and last run
+    total, at = 0.0, runs_[0][0] if runs_ else 0
+    for i, (begin, end) in enumerate(runs_):
+        low = total - share * (begin - at)
+        total, at, first = low + (1 - share + 1e-9) * (end - begin), end, i
+        while True:
+            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][0] < low), -1)
+            if j < 0:
+                done += found  # nothing later reaches back beyond a new minimum
+                found = []
+            if j < 0 or found[j][1] >= total:
                 break
-        return reach, equal
+            low, first = found[j][0], found[j][2]
+            del found[j:]
+        found.append((low, total, first, i))
+    return [runs_[a:b + 1] for _, _, a, b in done + found]
 
-    steps = anchors.tolist()
-    (begin, source), equal = steps[0], 0
-    left, more = extend(words[:begin][::-1], sources[:source][::-1])
-    equal += more
-    for (a, b), (c, d) in zip(steps, steps[1:], strict=False):
-        if c - a == d - b:
-            equal += int((words[a:c] == sources[b:d]).sum())
-        else:
-            equal += min(SEED_WORDS, c - a, d - b) + agree(words[a + SEED_WORDS:c], sources[b + SEED_WORDS:d])
-    end, last = steps[-1]
-    right, more = extend(words[end:], sources[last:])
-    return begin - left, end + right, equal + more
-
-
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            texts, shifts = [], []
-            for own in (True, False):
-                blocks = sorted((b["block"], b["words"]) for b in row["blocks"] if b["own"] == own)
-                texts.append(np.frombuffer(b"".join(w for _, w in blocks), dtype="<u4"))
-                shifts.append(blocks[0][0] * BLOCK)
-            anchors = np.frombuffer(row["anchors"], dtype="<i4").reshape(-1, 2) - np.array(shifts)
-            begin, end, equal = align(*texts, anchors)
-            rows.append((row["doc_id"], row["source_id"], begin + shifts[0], end + shifts[0], equal))
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 5,
-                                         ["doc_id", "source_id", "begin", "end", "equal"])
+
+def passages_in(equal: np.ndarray, agreement: float) -> list[tuple[int, int]]:
+    """(begin, end) of the parts that agree in the given share of their words.
+
+    Gaps are bridged generously at first; a part that then agrees too little is cut
+    at the gaps that a stricter share does not bridge.  Parts without a seed are left out.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], equal.view(np.int8), [0])))).tolist()
+    parts = [(list(zip(edges[::2], edges[1::2], strict=True)), 0)]
+    found = []
+    while parts:
+        part, level = parts.pop()
+        for group in joined_runs(part, agreement * BRIDGED[level]):
+            begin, end = group[0][0], group[-1][1]
+            if max(b - a for a, b in group) < SEED_WORDS:
+                continue
+            if level + 1 == len(BRIDGED) or sum(b - a for a, b in group) >= agreement * (end - begin):
+                found.append((begin, end))
+            else:
+                parts.append((group, level + 1))
+    return sorted(found)
+
+
+def _align(agreement: float):
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                texts, shifts = [], []
+                for own in (True, False):
+                    blocks = sorted((b["block"], b["words"]) for b in row["blocks"] if b["own"] == own)
+                    texts.append(np.frombuffer(b"".join(w for _, w in blocks), dtype="<u4"))
+                    shifts.append(blocks[0][0] * BLOCK)
+                anchors = np.frombuffer(row["anchors"], dtype="<i4").reshape(-1, 3) - np.array([*shifts, shifts[0]])
+                rows += [(row["doc_id"], row["source_id"], begin + shifts[0], end + shifts[0])
+                         for begin, end in passages_in(align(*texts, anchors), agreement)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 4,
+                                             ["doc_id", "source_id", "begin", "end"])
+    return aligned
 
 
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: float = AGREEMENT) -> DataFrame:
@@ -285,8 +345,7 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
                .mapInArrow(_matches, "doc_id long, source_id long, place int, source_place int"))
     chains = (matches.repartition(tasks, "doc_id")
               .mapInArrow(_chain, "doc_id long, source_id long, begin long, source_begin long, end long, "
-                                  "source_end long, anchors binary")
-              .where(f"end - begin + {2 * REACH} >= {least // 2}"))
+                                  "source_end long, anchors binary"))
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), folder, "chains")
 
     def wanted(text: str, begin: str, end: str, own: bool) -> DataFrame:
@@ -300,8 +359,7 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
     texts = asked.join(blocks, ["text_id", "block"]).groupBy("chain").agg(
         F.collect_list(F.struct("own", "block", "words")).alias("blocks"))
     aligned = (chains.select("chain", "doc_id", "source_id", "anchors").join(texts, "chain").drop("chain")
-               .mapInArrow(_align, "doc_id long, source_id long, begin long, end long, equal long")
-               .where(F.col("equal") >= agreement * (F.col("end") - F.col("begin"))))
+               .mapInArrow(_align(agreement), "doc_id long, source_id long, begin long, end long"))
     return _merge(aligned).where(F.col("n_words") >= least)
 
 

@@ -121,6 +121,14 @@ def test_passages_are_found_and_cut(spark):
     assert left == {0: rows[0], 1: rows[1][:30] + rows[1][90:], 2: rows[2][:9], 3: rows[3], 4: rows[4], 5: [], 6: []}
 
 
+def test_passages_with_unlike_text_between(spark):
+    rand = random.Random(4)
+    head, foot = words(rand, 60), words(rand, 60)
+    rows = [head + words(rand, 100) + foot, words(rand, 7) + head + words(rand, 100) + foot + words(rand, 5)]
+    found = passages.repeated_passages(docs(spark, map(" ".join, rows))).collect()
+    assert {(r.doc_id, r.begin_word, r.end_word) for r in found} == {(1, 7, 67), (1, 167, 227)}
+
+
 def test_vector_links(spark):
     rand = np.random.default_rng(1)
     a, b = rand.standard_normal((2, 32))
