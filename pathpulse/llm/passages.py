@@ -14,6 +14,7 @@ where too little agrees.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,6 +27,7 @@ from pathpulse.llm.arrow import slices
 from pathpulse.operators.components import written
 from pathpulse.llm.jaccard_join import SLICE, runs, starts_of_runs
 from pathpulse.llm.shingles import gram_hashes, word_hashes
+from pathpulse.llm.text_numbers import number_texts
 from pathpulse.session import new_run_dir
 
 #: Words in a seed, and neighbouring seeds of which one is kept: any 17 equal words share a seed.
@@ -64,12 +66,15 @@ def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside & (views(around, WINDOW).max(axis=1) == grams))
 
 
-def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links from each document that holds a seed to the first one that does, and the rows of those first ones."""
+def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each document that holds a seed to the first one that does, and the rows of those first ones.
+
+    The last ``bits`` of an id tell the texts of one document apart, which are not linked.
+    """
     order = np.lexsort((places, ids, grams))
     begins = starts_of_runs(grams[order])
     first = order[np.repeat(begins, np.diff(np.append(begins, len(grams))))]
-    other = ids[order] != ids[first]
+    other = ids[order] >> bits != ids[first] >> bits
     rows, sources = order[other], first[other]
     links = np.empty(len(rows), LINK)
     links["doc_id"], links["source_id"], links["place"], links["source_place"] = (
@@ -77,11 +82,11 @@ def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tup
     return np.sort(links, order=["doc_id", "place"]), order[~other]
 
 
-def _seeds(fragments: int):
+def _seeds(fragments: int, bits: int):
     """Seeds by fragment of their hashes, and links between the documents of one task."""
     def sent(held: list[tuple[np.ndarray, ...]], turn: int) -> pa.RecordBatch:
         grams, ids, places = (np.concatenate(x) for x in zip(*held, strict=True))
-        links, firsts = link_to_first(grams, ids, places)
+        links, firsts = link_to_first(grams, ids, places, bits)
         grams, ids, places = grams[firsts], ids[firsts], places[firsts]
         fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(fragment, kind="stable")
@@ -112,7 +117,7 @@ def _seeds(fragments: int):
     return seeds
 
 
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matches(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Links from each document that holds a seed to an earlier one; one fragment at a time."""
     def passed(links: bytes) -> pa.RecordBatch:
         size, begins = len(links) // LINK.itemsize, [LINK.fields[c][1] for c in LINK.names]
@@ -132,7 +137,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        links, _ = link_to_first(grams[order], ids[order], places[order])
+        links, _ = link_to_first(grams[order], ids[order], places[order], bits)
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(links[c])) for c in LINK.names], list(LINK.names))
 
 
@@ -333,16 +338,18 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
     the passage.  Passages that adjoin are one, so text that is taken from
     several documents counts as a whole.  A passage has at least ``least`` words.
     The first document that holds a passage does not repeat it.  Rows without id or text have no
-    passages, and rows that share an id do not repeat each other.
+    passages, and rows that share an id do not repeat each other.  If ids occur more than once,
+    text_sha256 names the text that a passage is in; otherwise it is null.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "passages")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    docs, names, bits = number_texts(docs, folder)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (48 << 20))
-    matches = (docs.mapInArrow(_seeds(3 * tasks), SEED_COLUMNS)
+    matches = (docs.mapInArrow(_seeds(3 * tasks, bits), SEED_COLUMNS)
                .repartition(tasks, "fragment")
-               .mapInArrow(_matches, "doc_id long, source_id long, place int, source_place int"))
+               .mapInArrow(partial(_matches, bits=bits), "doc_id long, source_id long, place int, source_place int"))
     chains = (matches.repartition(tasks, "doc_id")
               .mapInArrow(_chain, "doc_id long, source_id long, begin long, source_begin long, end long, "
                                   "source_end long, anchors binary"))
@@ -360,29 +367,35 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
         F.collect_list(F.struct("own", "block", "words")).alias("blocks"))
     aligned = (chains.select("chain", "doc_id", "source_id", "anchors").join(texts, "chain").drop("chain")
                .mapInArrow(_align(agreement), "doc_id long, source_id long, begin long, end long"))
+    if names is None:
+        aligned = aligned.withColumn("text_sha256", F.lit(None).cast("string"))
+    else:
+        sources = names.select(F.col("number").alias("source_id"), F.col("doc_id").alias("source"))
+        aligned = (aligned.withColumnRenamed("doc_id", "number").join(names, "number").join(sources, "source_id")
+                   .select("doc_id", F.col("source").alias("source_id"), "begin", "end", "text_sha256"))
     return _merge(aligned).where(F.col("n_words") >= least)
 
 
 def _merge(passages: DataFrame) -> DataFrame:
-    """Overlapping and adjoining passages of each document as one."""
-    by_place = Window.partitionBy("doc_id").orderBy("begin", "end", "source_id")
+    """Overlapping and adjoining passages of each text as one."""
+    by_place = Window.partitionBy("doc_id", "text_sha256").orderBy("begin", "end", "source_id")
     before = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return (passages.withColumn("starts", F.coalesce(F.col("begin") > before, F.lit(True)).cast("int"))
             .withColumn("number", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "number")
+            .groupBy("doc_id", "text_sha256", "number")
             .agg(F.min("begin").alias("begin_word"), F.max("end").alias("end_word"),
                  F.sort_array(F.collect_set("source_id")).alias("source_ids"))
             .select("doc_id", "begin_word", "end_word", (F.col("end_word") - F.col("begin_word")).alias("n_words"),
-                    "source_ids"))
+                    "source_ids", "text_sha256"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages cut out of their texts; all rows and columns stay."""
-    cuts = (passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias("_cuts"))
-            .withColumnRenamed("doc_id", "_cut_id"))
-    joined = docs.join(cuts, F.col("doc_id").cast("long") == F.col("_cut_id"), "left")
-    schema = joined.drop("_cut_id").schema
-    columns = [c for c in joined.columns if c != "_cut_id"]
+    cuts = (passages.groupBy(F.col("doc_id").alias("_cut_id"), F.col("text_sha256").alias("_cut_text"))
+            .agg(F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias("_cuts")))
+    same_text = F.col("_cut_text").isNull() | (F.col("_cut_text") == F.sha2("text", 256))
+    joined = docs.join(cuts, (F.col("doc_id").cast("long") == F.col("_cut_id")) & same_text, "left").drop("_cut_id", "_cut_text")
+    schema, columns = joined.schema, joined.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):

@@ -95,4 +95,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents repeat from earlier ones."""
-    return passages.repeated_passages(table(spark, tables_dir, "documents"))
+    return passages.repeated_passages(table(spark, tables_dir, "documents")).drop("text_sha256")

@@ -129,6 +129,19 @@ def test_passages_with_unlike_text_between(spark):
     assert {(r.doc_id, r.begin_word, r.end_word) for r in found} == {(1, 7, 67), (1, 167, 227)}
 
 
+def test_passages_in_repeated_rows_and_ids(spark):
+    rand = random.Random(6)
+    passage, other = words(rand, 200), words(rand, 80)
+    first, second, third = words(rand, 30) + passage, words(rand, 9) + passage, words(rand, 20) + other
+    fourth = words(rand, 3) + other + words(rand, 5) + passage
+    rows = [(1, first), (1, first), (2, second), (2, second), (2, third), (3, fourth)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string").repartition(3)
+    found = passages.repeated_passages(table)
+    assert {(r.doc_id, r.begin_word, r.end_word) for r in found.collect()} == {(2, 9, 209), (3, 3, 83), (3, 88, 288)}
+    left = sorted((r.doc_id, r.text.split()) for r in passages.without_passages(table, found).collect())
+    assert left == sorted([(1, first), (1, first), (2, second[:9]), (2, second[:9]), (2, third), (3, fourth[:3] + fourth[83:88])])
+
+
 def test_vector_links(spark):
     rand = np.random.default_rng(1)
     a, b = rand.standard_normal((2, 32))
