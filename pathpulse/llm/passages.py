@@ -1,7 +1,7 @@
 """Passages that documents share with earlier ones, changed words included.
 
-Runs of a few words are the seeds.  Of each window of runs only the one with the
-smallest hash is kept, so equal passages keep equal seeds.  A seed that several
+All runs of a few words are seeds, so that passages with many changed words still
+have some in common.  A seed that several
 documents hold links each of them to an earlier one: each task links those that it
 reads to the first among them, and only that one's seeds are then compared over all
 tasks, so a seed that very many documents hold is nowhere gathered.  The links between two
@@ -30,9 +30,8 @@ from pathpulse.llm.shingles import gram_hashes, word_hashes
 from pathpulse.llm.text_numbers import number_texts
 from pathpulse.session import new_run_dir
 
-#: Words in a seed, and neighbouring seeds of which one is kept: any 17 equal words share a seed.
-SEED_WORDS = 6
-WINDOW = 12
+#: Words in a seed.  If at most one word in five is changed, any passage of 16 words or more keeps such a run.
+SEED_WORDS = 4
 #: Shorter passages are no duplicates, nor are those that agree in a smaller share of their words.
 PASSAGE_WORDS = 50
 AGREEMENT = 0.8
@@ -41,7 +40,7 @@ GAP_COST = 0.1
 #: Shares of the agreement at which gaps are bridged, one after the other.
 BRIDGED = (0.6, 0.8, 1.0)
 #: A passage may reach this far beyond its outermost seeds.
-REACH = SEED_WORDS + WINDOW
+REACH = 18
 #: Words stored together for the alignment.
 BLOCK = 64
 #: Seeds among which a task links documents before it sends the first ones' on.
@@ -51,19 +50,12 @@ SEED_COLUMNS = "fragment int, grams binary, ids binary, places binary, links bin
 
 
 def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Positions of the seeds kept, over the words of several texts.  No seed spans two texts."""
-    grams = gram_hashes(words, SEED_WORDS)
-    inside = np.ones(len(grams), dtype=bool)
+    """Positions of all seeds, over the words of several texts.  No seed spans two texts."""
+    inside = np.ones(max(0, len(words) - SEED_WORDS + 1), dtype=bool)
     for back in range(1, SEED_WORDS):
         ends = bounds[1:-1] - back
-        inside[ends[(ends >= 0) & (ends < len(grams))]] = False
-    grams = np.where(inside, grams, np.uint64(0xFFFFFFFFFFFFFFFF))
-    if len(grams) < WINDOW:
-        return np.flatnonzero(inside)
-    views = np.lib.stride_tricks.sliding_window_view
-    lowest = views(grams, WINDOW).min(axis=1)
-    around = np.concatenate((np.zeros(WINDOW - 1, np.uint64), lowest, np.zeros(WINDOW - 1, np.uint64)))
-    return np.flatnonzero(inside & (views(around, WINDOW).max(axis=1) == grams))
+        inside[ends[(ends >= 0) & (ends < len(inside))]] = False
+    return np.flatnonzero(inside)
 
 
 def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits: int = 0) -> tuple[np.ndarray, np.ndarray]:

@@ -142,6 +142,15 @@ def test_passages_in_repeated_rows_and_ids(spark):
     assert left == sorted([(1, first), (1, first), (2, second[:9]), (2, second[:9]), (2, third), (3, fourth[:3] + fourth[83:88])])
 
 
+@pytest.mark.parametrize("every", [5, 6, 8])
+def test_passages_with_evenly_spread_changes(spark, every):
+    rand = random.Random(every)
+    originals = [words(rand, 64) for _ in range(30)]
+    copies = [[f"new{i}" if i % every == every - 1 else w for i, w in enumerate(p)] for p in originals]
+    found = passages.repeated_passages(docs(spark, [" ".join(words(rand, 20) + p + words(rand, 20)) for p in originals + copies]))
+    assert {(r.doc_id, r.begin_word, *r.source_ids) for r in found.collect()} == {(30 + i, 20, i) for i in range(30)}
+
+
 def test_vector_links(spark):
     rand = np.random.default_rng(1)
     a, b = rand.standard_normal((2, 32))
