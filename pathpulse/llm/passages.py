@@ -39,10 +39,15 @@ AGREEMENT = 0.8
 GAP_COST = 0.1
 #: Shares of the agreement at which gaps are bridged, one after the other.
 BRIDGED = (0.6, 0.8, 1.0)
-#: A passage may reach this far beyond its outermost seeds.
-REACH = 18
+#: Words compared beyond a chain's outermost seeds.  If the texts still agree less than DIFFERENT words before the last of
+#: them, the chain is compared again, FURTHER times as far.
+REACH = 12
+DIFFERENT = 10
+FURTHER = 32
+#: Up to so many chains that go on, their documents' ids are sent to all tasks.
+SENT_CHAINS = 500_000
 #: Words stored together for the alignment.
-BLOCK = 64
+BLOCK = 32
 #: Seeds among which a task links documents before it sends the first ones' on.
 HELD_SEEDS = 1_000_000
 LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
@@ -282,46 +287,73 @@ def joined_runs(runs_: list[tuple[int, int]], share: float) -> list[list[tuple[i
     return [runs_[a:b + 1] for _, _, a, b in done + found]
 
 
-def passages_in(equal: np.ndarray, agreement: float) -> list[tuple[int, int]]:
-    """(begin, end) of the parts that agree in the given share of their words.
+def passages_in(equal: np.ndarray, agreement: float) -> tuple[list[tuple[int, int]], int, int]:
+    """(begin, end) of the parts that agree in the given share of their words, and where agreement begins and ends at all.
 
     Gaps are bridged generously at first; a part that then agrees too little is cut
     at the gaps that a stricter share does not bridge.  Parts without a seed are left out.
     """
     edges = np.flatnonzero(np.diff(np.concatenate(([0], equal.view(np.int8), [0])))).tolist()
     parts = [(list(zip(edges[::2], edges[1::2], strict=True)), 0)]
-    found = []
+    found, low, high = [], len(equal), 0
     while parts:
         part, level = parts.pop()
         for group in joined_runs(part, agreement * BRIDGED[level]):
             begin, end = group[0][0], group[-1][1]
             if max(b - a for a, b in group) < SEED_WORDS:
                 continue
+            low, high = min(low, begin), max(high, end)
             if level + 1 == len(BRIDGED) or sum(b - a for a, b in group) >= agreement * (end - begin):
                 found.append((begin, end))
             else:
                 parts.append((group, level + 1))
-    return sorted(found)
+    return sorted(found), low, high
 
 
-def _align(agreement: float):
+def _align(agreement: float, reach: int):
+    """The passages along each chain, or only the chain's number if the texts agree up to where they were read."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                texts, shifts = [], []
-                for own in (True, False):
+                texts, shifts, goes_on = [], [], []
+                for own, end in ((True, row["end"]), (False, row["source_end"])):
                     blocks = sorted((b["block"], b["words"]) for b in row["blocks"] if b["own"] == own)
                     texts.append(np.frombuffer(b"".join(w for _, w in blocks), dtype="<u4"))
                     shifts.append(blocks[0][0] * BLOCK)
+                    goes_on.append(blocks[-1][0] == (end + reach) // BLOCK and len(blocks[-1][1]) == 4 * BLOCK)
                 anchors = np.frombuffer(row["anchors"], dtype="<i4").reshape(-1, 3) - np.array([*shifts, shifts[0]])
-                rows += [(row["doc_id"], row["source_id"], begin + shifts[0], end + shifts[0])
-                         for begin, end in passages_in(align(*texts, anchors), agreement)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 4,
-                                             ["doc_id", "source_id", "begin", "end"])
+                found, low, high = passages_in(align(*texts, anchors), agreement)
+                # The text with fewer words on a side decides how far they were compared, and whether there is more.
+                before, after = anchors[0, :2].tolist(), [len(t) - a for t, a in zip(texts, anchors[-1, :2].tolist(), strict=True)]
+                more_before = all(shift > 0 for shift, n in zip(shifts, before, strict=True) if n == min(before))
+                more_after = all(more for more, n in zip(goes_on, after, strict=True) if n == min(after))
+                if (more_before and low - (before[0] - min(before)) < DIFFERENT
+                        or more_after and len(texts[0]) - after[0] + min(after) - high < DIFFERENT):
+                    rows.append((row["doc_id"], row["source_id"], None, None, row["chain"]))
+                else:
+                    rows += [(row["doc_id"], row["source_id"], begin + shifts[0], end + shifts[0], None) for begin, end in found]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 5,
+                                             ["doc_id", "source_id", "begin", "end", "chain"])
     return aligned
 
 
+def _compared(docs: DataFrame, chains: DataFrame, reach: int, agreement: float) -> DataFrame:
+    """Align each chain's words and those up to ``reach`` words beyond it."""
+    def wanted(text: str, begin: str, end: str, own: bool) -> DataFrame:
+        first = F.floor(F.greatest(F.col(begin) - reach, F.lit(0)) / BLOCK)
+        last = F.floor((F.col(end) + reach) / BLOCK)
+        return chains.select("chain", F.lit(own).alias("own"), F.col(text).alias("text_id"),
+                             F.explode(F.sequence(first, last)).alias("block"))
+
+    blocks = docs.mapInArrow(_word_blocks, "text_id long, block long, words binary")
+    asked = wanted("doc_id", "begin", "end", True).union(wanted("source_id", "source_begin", "source_end", False))
+    texts = asked.join(blocks, ["text_id", "block"]).groupBy("chain").agg(
+        F.collect_list(F.struct("own", "block", "words")).alias("blocks"))
+    return (chains.select("chain", "doc_id", "source_id", "end", "source_end", "anchors").join(texts, "chain")
+            .mapInArrow(_align(agreement, reach), "doc_id long, source_id long, begin long, end long, chain long"))
+
+
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: float = AGREEMENT) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat one of a document with a smaller doc_id.
 
@@ -347,18 +379,20 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
                                   "source_end long, anchors binary"))
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), folder, "chains")
 
-    def wanted(text: str, begin: str, end: str, own: bool) -> DataFrame:
-        first = F.floor(F.greatest(F.col(begin) - REACH, F.lit(0)) / BLOCK)
-        last = F.floor((F.col(end) + REACH) / BLOCK)
-        return chains.select("chain", F.lit(own).alias("own"), F.col(text).alias("text_id"),
-                             F.explode(F.sequence(first, last)).alias("block"))
-
-    blocks = docs.mapInArrow(_word_blocks, "text_id long, block long, words binary")
-    asked = wanted("doc_id", "begin", "end", True).union(wanted("source_id", "source_begin", "source_end", False))
-    texts = asked.join(blocks, ["text_id", "block"]).groupBy("chain").agg(
-        F.collect_list(F.struct("own", "block", "words")).alias("blocks"))
-    aligned = (chains.select("chain", "doc_id", "source_id", "anchors").join(texts, "chain").drop("chain")
-               .mapInArrow(_align(agreement), "doc_id long, source_id long, begin long, end long"))
+    aligned, reach, texts = None, REACH, docs
+    while True:
+        found = written(_compared(texts, chains, reach, agreement), folder, f"aligned-{reach}")
+        ended = found.where("chain is null").drop("chain")
+        aligned = ended if aligned is None else aligned.union(ended)
+        unended = found.where("chain is not null").select("chain")
+        left = unended.count()
+        if not left:
+            break
+        reach *= FURTHER
+        chains = written(chains.join(unended, "chain", "left_semi"), folder, f"chains-{reach}")
+        if left <= SENT_CHAINS:
+            ids = chains.select("doc_id").union(chains.select("source_id")).distinct()
+            texts = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     if names is None:
         aligned = aligned.withColumn("text_sha256", F.lit(None).cast("string"))
     else:

@@ -151,6 +151,17 @@ def test_passages_with_evenly_spread_changes(spark, every):
     assert {(r.doc_id, r.begin_word, *r.source_ids) for r in found.collect()} == {(30 + i, 20, i) for i in range(30)}
 
 
+def test_passages_whose_outer_seeds_have_other_holders(spark):
+    rand = random.Random(8)
+    passage = words(rand, 300)
+    copy = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(passage)]
+    # Earlier documents hold every unchanged run but one in the middle.
+    earlier = [words(rand, 9) + passage[i:i + 4] + words(rand, 9) for i in range(0, 300, 5) if i != 150]
+    rows = [*earlier, words(rand, 40) + passage + words(rand, 50), words(rand, 70) + copy + words(rand, 60)]
+    found = passages.repeated_passages(docs(spark, map(" ".join, rows)).coalesce(1)).where(f"doc_id = {len(rows) - 1}")
+    assert [(r.begin_word, r.end_word) for r in found.collect()] == [(70, 369)]
+
+
 def test_vector_links(spark):
     rand = np.random.default_rng(1)
     a, b = rand.standard_normal((2, 32))
