@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pathpulse.llm import exact_dedup, jaccard_join, language_id, packing, passages
 from pathpulse.operators.components import written
 from pathpulse.llm.queries import table, tokenizer_file
+from pathpulse.llm.text_numbers import number_texts
 from pathpulse.session import new_run_dir
 
 
@@ -30,10 +31,20 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id.  Rows without id stay."""
-    dropped = jaccard_join.near_duplicate_groups(docs).where("doc_id != component_id").select(
+    """One document of each near-duplicate group: the one with the smallest doc_id.  Rows without id stay.
+
+    Different texts under one id are judged each by itself.
+    """
+    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    texts, names, _ = number_texts(known, new_run_dir(spark, "near-copies"))
+    dropped = jaccard_join.near_duplicate_groups(texts).where("doc_id != component_id").select(
         F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    same = F.col("doc_id").cast("long") == F.col("_dropped")
+    if names is not None:
+        dropped = names.join(dropped, F.col("number") == F.col("_dropped")).select(
+            F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest"))
+        same &= F.sha2("text", 256) == F.col("_digest")
+    return docs.join(dropped, same, "left_anti")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -234,6 +234,15 @@ def test_pipeline_stages_on_odd_rows(spark, rows, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ({2, 3} if rows else set())
 
 
+def test_near_copies_are_dropped_by_text(spark):
+    rand = random.Random(2)
+    first, clean = words(rand, 100), words(rand, 100)
+    rows = [(1, first), (2, [*first, "more"]), (2, clean), (3, [*clean, "more"]), (4, clean[:50]), (4, [*clean[:50], "end"])]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    left = sorted((r.doc_id, r.text.split()[:50]) for r in corpus_pipeline.near_copies(spark, table, "").collect())
+    assert left == sorted([(1, first[:50]), (2, clean[:50]), (4, clean[:50])])
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
