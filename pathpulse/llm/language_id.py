@@ -93,7 +93,8 @@ class Models:
     known: dict[int, Table]
     contexts: dict[int, Table]
     unseen: float
-    limit: float = np.inf
+    #: The highest cross-entropy accepted, for each language.
+    limits: np.ndarray | float = np.inf
 
     def log_probabilities(self, points: np.ndarray, order: int = ORDER, at: np.ndarray | None = None) -> np.ndarray:
         """(character, language): log P of each character after those before it."""
@@ -224,11 +225,22 @@ def train(labelled: DataFrame) -> Models:
     models = fit(counts)
     held = sample.where(calibrates).toPandas()
     entropies, sizes_ = models.entropies(held["text"].tolist())
-    best = entropies.min(axis=1)[sizes_ > 0]
-    models.limit = float(np.quantile(best, QUANTILE) + MARGIN) if len(best) else np.inf
+    models.limits = limits_of(entropies[sizes_ > 0])
     return models
 
 
+def limits_of(entropies: np.ndarray) -> np.ndarray:
+    """The limit of each language, from the texts (text, language) that it describes best.
+
+    A language that describes none, because it is too small to calibrate, has the
+    highest limit of the others; if there are none, it accepts everything.
+    """
+    best, languages = entropies.min(axis=1), entropies.argmin(axis=1)
+    limits = np.array([np.quantile(best[languages == k], QUANTILE) + MARGIN if (languages == k).any() else -np.inf
+                       for k in range(entropies.shape[1])])
+    return np.where(np.isfinite(limits), limits, limits.max() if len(best) else np.inf)
+
+
 def predictions(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language, certainty and whether the text is accepted, for each text."""
     if not models.languages:
@@ -238,8 +250,10 @@ def predictions(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np
     best, known = entropies.min(axis=1), sizes > 0
     against = np.exp(-(entropies - best[:, None]) * np.minimum(sizes, CERTAIN_AFTER)[:, None])
     # A few characters vary more around the mean than a long text.
-    accepted = known & (best <= models.limit + 3 / np.sqrt(np.maximum(sizes, 1)))
-    languages = np.array(models.languages, dtype=object)[entropies.argmin(axis=1)]
+    found = entropies.argmin(axis=1)
+    limits = np.broadcast_to(models.limits, len(models.languages))[found]
+    accepted = known & (best <= limits + 3 / np.sqrt(np.maximum(sizes, 1)))
+    languages = np.array(models.languages, dtype=object)[found]
     return np.where(known, languages, UNKNOWN), np.where(known, 1 / against.sum(axis=1), 0.0), accepted
 
 

@@ -203,6 +203,20 @@ def test_languages_with_few_or_many_equal_texts(spark):
         assert {(r.doc_id, r.lang_pred, r.accepted) for r in found} == {(0, "und", True), (1, "und", False), (2, "und", False)}
 
 
+def test_gibberish_is_rejected_beside_a_language_of_many_characters(spark):
+    # Both languages and the gibberish are made up for the test.
+    rand = random.Random(1)
+    vocabulary = ["".join(rand.choice("aeiou" if i % 2 else "bdklmnrst") for i in range(6)) for _ in range(200)]
+    latin = [" ".join(rand.choices(vocabulary, k=40)) for _ in range(400)]
+    signs = ["".join(chr(0x4E00 + rand.randrange(3000)) for _ in range(80)) for _ in range(400)]
+    models = language_id.train(spark.createDataFrame([(t, "la") for t in latin] + [(t, "zh") for t in signs], "text string, lang string"))
+    gibberish = " ".join("".join(rand.choices("aeioubdklmnrst", k=6)) for _ in range(40))
+    languages, _, accepted = language_id.predictions(models, [latin[0], signs[0], gibberish])
+    assert (languages.tolist(), accepted.tolist()) == (["la", "zh", "la"], [True, True, False])
+    limit = np.max(models.limits)
+    assert models.entropies([gibberish])[0].min() < limit  # one limit for all would accept it
+
+
 def test_seeds_link_to_the_first_holder():
     grams = np.array([7, 7, 7, 9, 7], np.uint64)
     links, firsts = passages.link_to_first(grams, np.array([4, 2, 2, 5, 3]), np.array([1, 8, 6, 0, 2], np.int32))
