@@ -43,11 +43,13 @@ BRIDGED = (0.6, 0.8, 1.0)
 #: them, the chain is compared again, FURTHER times as far.
 REACH = 12
 DIFFERENT = 10
-FURTHER = 32
+FURTHER = 8
 #: Up to so many chains that go on, their documents' ids are sent to all tasks.
 SENT_CHAINS = 500_000
 #: Words stored together for the alignment.
 BLOCK = 32
+#: Chains whose words a task unpacks at once.
+UNPACKED = 256
 #: Seeds among which a task links documents before it sends the first ones' on.
 HELD_SEEDS = 1_000_000
 LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
@@ -313,7 +315,7 @@ def passages_in(equal: np.ndarray, agreement: float) -> tuple[list[tuple[int, in
 def _align(agreement: float, reach: int):
     """The passages along each chain, or only the chain's number if the texts agree up to where they were read."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, UNPACKED) for b in batches for at in range(0, b.num_rows, UNPACKED)):
             rows = []
             for row in batch.to_pylist():
                 texts, shifts, goes_on = [], [], []
