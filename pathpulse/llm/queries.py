@@ -10,6 +10,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathpulse.llm import (
     exact_dedup,
@@ -18,11 +19,13 @@ from pathpulse.llm import (
     license_scan,
     packing,
     passages,
+    quality,
     round_trip,
     token_counts,
     token_files,
     vector_links,
 )
+from pathpulse.operators.components import written
 from pathpulse.session import join_path, new_run_dir
 from pathpulse.sources.tables import read_table
 
@@ -96,3 +99,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents repeat from earlier ones."""
     return passages.repeated_passages(table(spark, tables_dir, "documents")).drop("text_sha256")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labels."""
+    described = written(quality.describe(table(spark, tables_dir, "documents")), new_run_dir(spark, "quality"), "statistics")
+    labels = table(spark, tables_dir, "labels").where(~quality.held_out()).select("doc_id", F.col("quality").alias("label"))
+    found = quality.score(described, quality.train(described, labels))
+    return found.select("doc_id", quality.held_out().alias("held_out"), "score", "predicted")
