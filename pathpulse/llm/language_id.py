@@ -25,9 +25,8 @@ from pathpulse.llm.arrow import slices
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Different labelled texts of each language that the models are fitted on, about; and their first characters.
+#: Different labelled texts of each language that the models are fitted on, about.  Each counts as a whole.
 SAMPLE_DOCUMENTS = 1500
-SAMPLE_CHARS = 20_000
 #: Languages with fewer texts have all of them fit the models; of others, one in five calibrates the limit.
 CALIBRATE_FROM = 50
 #: A text is rejected above this quantile of its language's cross-entropies, plus a margin in nats.
@@ -47,8 +46,11 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case letters of all texts, with one space (0) before each word, and where each text begins."""
+def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case letters of all texts, with one space (0) before each word, and where each text begins and ends.
+
+    Further spaces between the texts keep n-grams from reaching into the text before.
+    """
     lowered = [(t or "").lower() for t in texts]
     points = np.frombuffer("".join(lowered).encode("utf-32-le"), dtype="<u4")
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in lowered]))).astype(np.int64)
@@ -59,9 +61,10 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     # A word's first letter takes two places, the first for the space.
     width = np.where(letter, 1 + begins, 0)
     places = np.concatenate(([0], np.cumsum(width)))
-    out = np.zeros(places[-1], dtype=np.uint64)
-    out[places[1:][letter] - 1] = points[letter]
-    return out, places[bounds]
+    apart = (ORDER - 1) * np.arange(1, len(lowered) + 1)
+    out = np.zeros(places[-1] + (ORDER - 1) * len(lowered), dtype=np.uint64)
+    out[places[1:][letter] - 1 + np.repeat(apart, np.diff(bounds))[letter]] = points[letter]
+    return out, places[bounds[:-1]] + apart, places[bounds[1:]] + apart
 
 
 def grams(points: np.ndarray, order: int) -> np.ndarray:
@@ -114,12 +117,12 @@ class Models:
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(text, language): cross-entropy per character in nats; and each text's characters."""
-        points, bounds = characters(texts)
+        points, begins, ends = characters(texts)
         sums = np.zeros((len(points) + 1, len(self.languages)))
         if len(points):
             np.cumsum(self.log_probabilities(points), axis=0, dtype=float, out=sums[1:])
-        counts = np.diff(bounds)
-        return -(sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(counts, 1)[:, None], counts
+        counts = ends - begins
+        return -(sums[ends] - sums[begins]) / np.maximum(counts, 1)[:, None], counts
 
 
 def fit(counts: pd.DataFrame) -> Models:
@@ -187,7 +190,8 @@ def models_lower(models: Models, union: pd.DataFrame, order: int) -> np.ndarray:
 def train(labelled: DataFrame) -> Models:
     """Fit and calibrate models on about SAMPLE_DOCUMENTS texts of each language of ``labelled`` (text, lang).
 
-    A text counts once, however many copies it has, so the sample stays bounded.
+    A text counts once, however many copies it has, so the sample stays bounded.  Languages with fewer than
+    CALIBRATE_FROM texts reject by the highest limit of the others.
     Rows without text or language are left out.  If no text with letters is left,
     the models know no language: all texts are 'und', and those with letters are accepted.
     """
@@ -198,8 +202,7 @@ def train(labelled: DataFrame) -> Models:
         return Models([], {}, {}, 0.0)
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(min(1.0, SAMPLE_DOCUMENTS / n))) for lang, n in sizes.items()))
     chosen = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 50)) < share * (1 << 50)
-    sample = (labelled.where(chosen).select(F.xxhash64("text", F.lit(11)).alias("hash"), "lang",
-                                            F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct())
+    sample = labelled.where(chosen).select(F.xxhash64("text", F.lit(11)).alias("hash"), "lang", "text").distinct()
     large = [lang for lang, n in sizes.items() if n >= CALIBRATE_FROM]
     calibrates = (F.pmod("hash", F.lit(5)) == 0) & F.col("lang").isin(large)
 
@@ -208,9 +211,9 @@ def train(labelled: DataFrame) -> Models:
         for batch in slices(batches, "text"):
             frame = batch.to_pandas()
             for lang, texts in frame.groupby("lang")["text"]:
-                points, _ = characters(texts.tolist())
-                padded = np.concatenate((np.zeros(ORDER - 1, np.uint64), points)).astype(np.int64)
-                columns = {f"c{i}": padded[ORDER - 1 - i:len(padded) - i] for i in range(ORDER)}
+                points, begins, ends = characters(texts.tolist())
+                inside = np.repeat(begins - np.cumsum(ends - begins) + ends - begins, ends - begins) + np.arange((ends - begins).sum())
+                columns = {f"c{i}": points[inside - i].astype(np.int64) for i in range(ORDER)}
                 part = pd.DataFrame(columns).groupby(list(columns), as_index=False).size().rename(columns={"size": "n"})
                 parts.append(part.assign(lang=lang))
         if parts:
@@ -223,9 +226,15 @@ def train(labelled: DataFrame) -> Models:
     if counts.empty:
         return Models([], {}, {}, 0.0)
     models = fit(counts)
-    held = sample.where(calibrates).toPandas()
-    entropies, sizes_ = models.entropies(held["text"].tolist())
-    models.limits = limits_of(entropies[sizes_ > 0])
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            entropies, sizes = shared.value.entropies(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(entropies[sizes > 0].tolist(), pa.list_(pa.float64()))], ["entropies"])
+
+    held = sample.where(calibrates).select("text").mapInArrow(describe, "entropies array<double>").collect()
+    models.limits = limits_of(np.array([row.entropies for row in held]).reshape(-1, len(models.languages)))
     return models
 
 
@@ -245,7 +254,7 @@ def predictions(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np
     """Language, certainty and whether the text is accepted, for each text."""
     if not models.languages:
         return (np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)),
-                np.diff(characters(texts)[1]) > 0)
+                np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], dtype=bool))
     entropies, sizes = models.entropies(texts)
     best, known = entropies.min(axis=1), sizes > 0
     against = np.exp(-(entropies - best[:, None]) * np.minimum(sizes, CERTAIN_AFTER)[:, None])
@@ -262,7 +271,8 @@ def identify(docs: DataFrame, models: Models) -> DataFrame:
 
     score is the certainty of the language against the others, from 0 to 1.
     accepted is false for texts that no language describes well.  A text that is
-    null or has no letter is 'und', with score 0, and not accepted.
+    null or has no letter is 'und', with score 0, and not accepted.  Of languages that describe a text equally
+    well, the first by name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

@@ -1,7 +1,7 @@
 """Passages that documents share with earlier ones, changed words included.
 
-All runs of a few words are seeds, so that passages with many changed words still
-have some in common.  A seed that several
+Seeds are a few words with one left open among them, so that passages with many
+changed words still have some in common, and unlike texts hardly any.  A seed that several
 documents hold links each of them to an earlier one: each task links those that it
 reads to the first among them, and only that one's seeds are then compared over all
 tasks, so a seed that very many documents hold is nowhere gathered.  The links between two
@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 from pathpulse.llm.arrow import slices
 from pathpulse.operators.components import written
 from pathpulse.llm.jaccard_join import SLICE, runs, starts_of_runs
-from pathpulse.llm.shingles import gram_hashes, word_hashes
+from pathpulse.llm.shingles import mix, word_hashes
 from pathpulse.llm.text_numbers import number_texts
 from pathpulse.session import new_run_dir
 
-#: Words in a seed.  If at most one word in five is changed, any passage of 16 words or more keeps such a run.
-SEED_WORDS = 4
+#: The words that count in a seed.  With one word changed in every five or more, seeds with the changed word in the gap are
+#: left; with ten words in fifty changed at random, 999 of 1000 passages keep a seed.
+SEED = (0, 1, 2, 4, 5, 6, 7)
+SEED_WORDS = 8
+#: A passage holds a run of so many unchanged words.
+LEAST_RUN = 4
 #: Shorter passages are no duplicates, nor are those that agree in a smaller share of their words.
 PASSAGE_WORDS = 50
 AGREEMENT = 0.8
@@ -52,6 +56,7 @@ BLOCK = 32
 UNPACKED = 256
 #: Seeds among which a task links documents before it sends the first ones' on.
 HELD_SEEDS = 1_000_000
+FACTOR = np.uint64(0xD1342543DE82EF95)
 LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
 SEED_COLUMNS = "fragment int, grams binary, ids binary, places binary, links binary"
 
@@ -65,6 +70,15 @@ def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
+def seed_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of the words that count in the seed beginning at each place."""
+    n = max(0, len(words) - SEED_WORDS + 1)
+    total = np.zeros(n, dtype=np.uint64)
+    for place in SEED:
+        total = total * FACTOR + words[place:place + n]
+    return mix(total)
+
+
 def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Links from each document that holds a seed to the first one that does, and the rows of those first ones.
 
@@ -105,7 +119,7 @@ def _seeds(fragments: int, bits: int):
             words, bounds, _, _ = word_hashes(batch.column("text"))
             places = seeds_of(words, bounds)
             owner = np.searchsorted(bounds, places, side="right") - 1
-            held.append((gram_hashes(words, SEED_WORDS)[places], batch.column("doc_id").to_numpy()[owner],
+            held.append((seed_hashes(words)[places], batch.column("doc_id").to_numpy()[owner],
                          (places - bounds[owner]).astype(np.int32)))
             size += len(places)
             if size >= HELD_SEEDS:
@@ -293,7 +307,7 @@ def passages_in(equal: np.ndarray, agreement: float) -> tuple[list[tuple[int, in
     """(begin, end) of the parts that agree in the given share of their words, and where agreement begins and ends at all.
 
     Gaps are bridged generously at first; a part that then agrees too little is cut
-    at the gaps that a stricter share does not bridge.  Parts without a seed are left out.
+    at the gaps that a stricter share does not bridge.  Parts without an unchanged run are left out.
     """
     edges = np.flatnonzero(np.diff(np.concatenate(([0], equal.view(np.int8), [0])))).tolist()
     parts = [(list(zip(edges[::2], edges[1::2], strict=True)), 0)]
@@ -302,7 +316,7 @@ def passages_in(equal: np.ndarray, agreement: float) -> tuple[list[tuple[int, in
         part, level = parts.pop()
         for group in joined_runs(part, agreement * BRIDGED[level]):
             begin, end = group[0][0], group[-1][1]
-            if max(b - a for a, b in group) < SEED_WORDS:
+            if max(b - a for a, b in group) < LEAST_RUN:
                 continue
             low, high = min(low, begin), max(high, end)
             if level + 1 == len(BRIDGED) or sum(b - a for a, b in group) >= agreement * (end - begin):
@@ -350,9 +364,10 @@ def _compared(docs: DataFrame, chains: DataFrame, reach: int, agreement: float)
 
     blocks = docs.mapInArrow(_word_blocks, "text_id long, block long, words binary")
     asked = wanted("doc_id", "begin", "end", True).union(wanted("source_id", "source_begin", "source_end", False))
-    texts = asked.join(blocks, ["text_id", "block"]).groupBy("chain").agg(
+    # Size estimates do not see how many blocks a chain asks for, so both joins are told to sort.
+    texts = asked.hint("merge").join(blocks, ["text_id", "block"]).groupBy("chain").agg(
         F.collect_list(F.struct("own", "block", "words")).alias("blocks"))
-    return (chains.select("chain", "doc_id", "source_id", "end", "source_end", "anchors").join(texts, "chain")
+    return (chains.select("chain", "doc_id", "source_id", "end", "source_end", "anchors").hint("merge").join(texts, "chain")
             .mapInArrow(_align(agreement, reach), "doc_id long, source_id long, begin long, end long, chain long"))
 
 
