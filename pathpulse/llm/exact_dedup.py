@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathpulse.llm.columns import free_name
 from pathpulse.session import join_path
 
 INDEX_SCHEMA = "digest binary, keep_id long"
@@ -62,10 +63,12 @@ class DigestIndex:
 
 def keep_one_of_each(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, each (doc_id, text) once, with all columns."""
+    names = [free_name(docs, "kept_id"), free_name(docs, "kept_text")]
+
     def keys(doc_id, digest):
-        return {"_id": F.coalesce(doc_id.cast("long"), F.lit(-1 << 63)), "_digest": digest}
+        return dict(zip(names, (F.coalesce(doc_id.cast("long"), F.lit(-1 << 63)), digest), strict=True))
 
     kept = decisions.where("kept").select(*(c.alias(n) for n, c in keys(F.col("doc_id"), F.col("text_sha256")).items()))
     return (docs.withColumns(keys(F.col("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256)))
-            .join(kept.distinct(), ["_id", "_digest"], "left_semi")
-            .dropDuplicates(["_id", "_digest"]).select(*(f"`{c}`" for c in docs.columns)))
+            .join(kept.distinct(), names, "left_semi")
+            .dropDuplicates(names).select(*(f"`{c}`" for c in docs.columns)))

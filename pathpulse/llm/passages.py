@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathpulse.llm.arrow import slices
+from pathpulse.llm.columns import free_name
 from pathpulse.operators.components import written
 from pathpulse.llm.jaccard_join import SLICE, runs, starts_of_runs
 from pathpulse.llm.shingles import mix, word_hashes
@@ -434,15 +435,16 @@ def _merge(passages: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages cut out of their texts; all rows and columns stay."""
-    cuts = (passages.groupBy(F.col("doc_id").alias("_cut_id"), F.col("text_sha256").alias("_cut_text"))
-            .agg(F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias("_cuts")))
-    same_text = F.col("_cut_text").isNull() | (F.col("_cut_text") == F.sha2("text", 256))
-    joined = docs.join(cuts, (F.col("doc_id").cast("long") == F.col("_cut_id")) & same_text, "left").drop("_cut_id", "_cut_text")
+    own_id, own_text, own_cuts = (free_name(docs, name) for name in ("cut_id", "cut_text", "cuts"))
+    cuts = (passages.groupBy(F.col("doc_id").alias(own_id), F.col("text_sha256").alias(own_text))
+            .agg(F.sort_array(F.collect_list(F.struct("begin_word", "end_word"))).alias(own_cuts)))
+    same_text = F.col(own_text).isNull() | (F.col(own_text) == F.sha2("text", 256))
+    joined = docs.join(cuts, (F.col("doc_id").cast("long") == F.col(own_id)) & same_text, "left").drop(own_id, own_text)
     schema, columns = joined.schema, joined.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
-            texts, cuts = batch.column("text"), batch.column("_cuts").to_pylist()
+            texts, cuts = batch.column("text"), batch.column(own_cuts).to_pylist()
             _, bounds, begins, ends = word_hashes(texts)
             kept = texts.to_pylist()
             for i in (i for i, c in enumerate(cuts) if c):
@@ -455,4 +457,4 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, batch.schema.field(place), pa.array(kept, texts.type))
 
-    return joined.select(*(f"`{c}`" for c in columns)).mapInArrow(cut, schema).drop("_cuts")
+    return joined.select(*(f"`{c}`" for c in columns)).mapInArrow(cut, schema).drop(own_cuts)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pathpulse.llm import exact_dedup, jaccard_join, license_scan, packing, passages, round_trip, token_counts
-from pathpulse.llm import language_id, token_files, vector_links
+from pathpulse.llm import language_id, stages, token_files, vector_links
 from pathpulse.session import new_run_dir
 
 ODD = [None, "", " ", "a", "Don't  stop\n\nnow ", "É́ü ß İ <|endoftext|> x", "\x00\x7f 12½", "z" * 3000, "a b c d e"]
@@ -238,12 +238,14 @@ def test_passages_do_not_depend_on_the_layout(spark, monkeypatch):
                                        (2, "Ein Satz.", None, 9, "b"), (3, "one two three", "en", 13, None)]])
 def test_pipeline_stages_on_odd_rows(spark, rows, tmp_path):
     schema = "doc_id long, text string, lang string, n_chars long, component_id string"
-    table = spark.createDataFrame(rows, schema)
+    own = ["_id", "_digest", "_dropped", "cut_id", "cuts", "Kept_ID", "number", "text_sha256", "dropped_id"]  # helper columns stay apart
+    table = spark.createDataFrame(rows, schema).select("*", *(F.concat_ws("-", F.lit(c), "doc_id").alias(c) for c in own))
     table.write.parquet(str(tmp_path / "documents.parquet"))
     left = table
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, str(tmp_path))
         assert left.columns == table.columns
+        assert all(r[c] == f"{c}-{r.doc_id}" for r in left.collect() for c in own)
     assert sorted(r.doc_id for r in left.collect()) == ([2, 3] if rows else [])
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ({2, 3} if rows else set())
 
@@ -253,7 +255,7 @@ def test_near_copies_are_dropped_by_text(spark):
     first, clean = words(rand, 100), words(rand, 100)
     rows = [(1, first), (2, [*first, "more"]), (2, clean), (3, [*clean, "more"]), (4, clean[:50]), (4, [*clean[:50], "end"])]
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
-    left = sorted((r.doc_id, r.text.split()[:50]) for r in corpus_pipeline.near_copies(spark, table, "").collect())
+    left = sorted((r.doc_id, r.text.split()[:50]) for r in stages.near_copies(spark, table, "").collect())
     assert left == sorted([(1, first[:50]), (2, clean[:50]), (4, clean[:50])])
 
 
