@@ -49,6 +49,8 @@ BRIDGED = (0.6, 0.8, 1.0)
 REACH = 12
 DIFFERENT = 10
 FURTHER = 8
+#: Words of a repeated stretch for which one link to a place is kept; far fewer than a passage has.
+STALL = 16
 #: Up to so many chains that go on, their documents' ids are sent to all tasks.
 SENT_CHAINS = 500_000
 #: Words stored together for the alignment.
@@ -87,7 +89,13 @@ def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits:
     """
     order = np.lexsort((places, ids, grams))
     begins = starts_of_runs(grams[order])
-    first = order[np.repeat(begins, np.diff(np.append(begins, len(grams))))]
+    firsts = np.repeat(begins, np.diff(np.append(begins, len(grams))))
+    # Where a text repeats itself, its places are linked in turn: the second to the second, the last ones to the last.
+    same = (grams[order][1:] == grams[order][:-1]) & (ids[order][1:] == ids[order][:-1])
+    own = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), ~same)))
+    sizes = np.diff(np.append(own, len(order)))
+    turn = np.arange(len(order)) - np.repeat(own, sizes)
+    first = order[firsts + np.minimum(turn, sizes[np.searchsorted(own, firsts)] - 1)]
     other = ids[order] >> bits != ids[first] >> bits
     rows, sources = order[other], first[other]
     links = np.empty(len(rows), LINK)
@@ -209,13 +217,26 @@ def chains_of(first: np.ndarray, last: np.ndarray) -> list[list[int]]:
     return chains
 
 
+def within_others(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each span lies within another one of its document; of equal ones the first does not."""
+    order = np.lexsort((-ends, begins, ids))
+    far = np.unique(ids, return_inverse=True)[1][order] * (int(ends.max(initial=0)) + 1)
+    inner = np.zeros(len(ids), dtype=bool)
+    inner[order[1:]] = (ends[order] + far)[1:] <= np.maximum.accumulate(ends[order] + far)[:-1]
+    return inner
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of each pair of documents; a task holds whole documents."""
     table = pa.Table.from_batches(batches, schema=pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()),
                                                              ("place", pa.int32()), ("source_place", pa.int32())]))
     ids, others, places, sources = (table[c].to_numpy() for c in table.column_names)
-    order = np.lexsort((others, ids))
+    order = np.lexsort((places, sources, others, ids))
     ids, others, places, sources = ids[order], others[order], places[order], sources[order]
+    # A loop that is longer here than in the source meets one place there again and again; one link in STALL words is enough.
+    again = (ids[1:] == ids[:-1]) & (others[1:] == others[:-1]) & (sources[1:] == sources[:-1]) & (places[1:] // STALL == places[:-1] // STALL)
+    kept = ~np.concatenate((again, np.zeros(min(1, len(ids)), bool)))
+    ids, others, places, sources = ids[kept], others[kept], places[kept], sources[kept]
     pairs = np.cumsum(np.concatenate((np.zeros(min(1, len(ids)), bool), (ids[1:] != ids[:-1]) | (others[1:] != others[:-1]))))
     first, last = stretches_of(places, sources, pairs)
     order = np.lexsort((sources[first], places[first], pairs[first]))
@@ -229,9 +250,10 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((ids[first[a]], others[first[a]], *anchors[0, :2], *(ends[a + chain[-1]] + SEED_WORDS), anchors.tobytes()))
     if rows:
         *numbers, anchors = zip(*rows, strict=True)
+        numbers = [np.array(x, np.int64) for x in numbers]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(x, np.int64)) for x in numbers] + [pa.array(anchors, pa.binary())],
-            ["doc_id", "source_id", "begin", "source_begin", "end", "source_end", "anchors"])
+            [*map(pa.array, numbers), pa.array(anchors, pa.binary()), pa.array(within_others(numbers[0], numbers[2], numbers[4]))],
+            ["doc_id", "source_id", "begin", "source_begin", "end", "source_end", "anchors", "inner"])
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -372,6 +394,32 @@ def _compared(docs: DataFrame, chains: DataFrame, reach: int, agreement: float)
             .mapInArrow(_align(agreement, reach), "doc_id long, source_id long, begin long, end long, chain long"))
 
 
+def _spans(docs: DataFrame, chains: DataFrame, agreement: float, folder: str, name: str) -> DataFrame:
+    """(doc_id, source_id, begin, end) of the passages along all chains, each compared as far as its texts agree."""
+    aligned, reach, texts = None, REACH, docs
+    while True:
+        found = written(_compared(texts, chains, reach, agreement), folder, f"{name}-aligned-{reach}")
+        ended = found.where("chain is null").drop("chain")
+        aligned = ended if aligned is None else aligned.union(ended)
+        unended = found.where("chain is not null").select("chain")
+        left = unended.count()
+        if not left:
+            return aligned
+        reach *= FURTHER
+        chains = written(chains.join(unended, "chain", "left_semi"), folder, f"{name}-chains-{reach}")
+        if left <= SENT_CHAINS:
+            ids = chains.select("doc_id").union(chains.select("source_id")).distinct()
+            texts = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
+def _uncovered(chains: DataFrame, spans: DataFrame) -> DataFrame:
+    """The chains that lie within none of the spans of their document."""
+    by_place = Window.partitionBy("doc_id").orderBy("begin", F.col("chain").isNotNull())
+    both = chains.unionByName(spans.select("doc_id", "begin", F.col("end").alias("covered")), allowMissingColumns=True)
+    reached = F.coalesce(F.max("covered").over(by_place.rowsBetween(Window.unboundedPreceding, 0)), F.lit(-1))
+    return both.withColumn("covered", reached).where(F.col("chain").isNotNull() & (F.col("covered") < F.col("end"))).drop("covered")
+
+
 def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: float = AGREEMENT) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat one of a document with a smaller doc_id.
 
@@ -394,23 +442,14 @@ def repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS, agreement: fl
                .mapInArrow(partial(_matches, bits=bits), "doc_id long, source_id long, place int, source_place int"))
     chains = (matches.repartition(tasks, "doc_id")
               .mapInArrow(_chain, "doc_id long, source_id long, begin long, source_begin long, end long, "
-                                  "source_end long, anchors binary"))
+                                  "source_end long, anchors binary, inner boolean"))
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), folder, "chains")
 
-    aligned, reach, texts = None, REACH, docs
-    while True:
-        found = written(_compared(texts, chains, reach, agreement), folder, f"aligned-{reach}")
-        ended = found.where("chain is null").drop("chain")
-        aligned = ended if aligned is None else aligned.union(ended)
-        unended = found.where("chain is not null").select("chain")
-        left = unended.count()
-        if not left:
-            break
-        reach *= FURTHER
-        chains = written(chains.join(unended, "chain", "left_semi"), folder, f"chains-{reach}")
-        if left <= SENT_CHAINS:
-            ids = chains.select("doc_id").union(chains.select("source_id")).distinct()
-            texts = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    # Words that come more than once in a copied text are linked to other places too.  Such chains within a longer one are
+    # compared only if no passage was found there.
+    aligned = _spans(docs, chains.where("not inner"), agreement, folder, "outer")
+    left = written(_uncovered(chains.where("inner"), aligned.where(F.col("end") - F.col("begin") >= least)), folder, "inner")
+    aligned = aligned.union(_spans(docs, left, agreement, folder, "inner"))
     if names is None:
         aligned = aligned.withColumn("text_sha256", F.lit(None).cast("string"))
     else:
