@@ -58,10 +58,12 @@ BLOCK = 32
 #: Chains whose words a task unpacks at once.
 UNPACKED = 256
 #: Seeds among which a task links documents before it sends the first ones' on.
-HELD_SEEDS = 1_000_000
+HELD_SEEDS = 700_000
 FACTOR = np.uint64(0xD1342543DE82EF95)
 LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
-SEED_COLUMNS = "fragment int, grams binary, ids binary, places binary, links binary"
+SEED_COLUMNS = "fragment int, grams binary, ids binary, sizes binary, places binary, links binary"
+#: Bytes of a hash that are compared within a fragment; fragments grow in number, not in size.
+HASH_BYTES = 5
 
 
 def seeds_of(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -88,11 +90,14 @@ def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits:
     The last ``bits`` of an id tell the texts of one document apart, which are not linked.
     """
     order = np.lexsort((places, ids, grams))
-    begins = starts_of_runs(grams[order])
-    firsts = np.repeat(begins, np.diff(np.append(begins, len(grams))))
+    ordered, new = grams[order], np.ones(len(order), dtype=bool)
+    begins = starts_of_runs(ordered)
+    firsts = np.repeat(begins, np.diff(np.append(begins, len(order))))
     # Where a text repeats itself, its places are linked in turn: the second to the second, the last ones to the last.
-    same = (grams[order][1:] == grams[order][:-1]) & (ids[order][1:] == ids[order][:-1])
-    own = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), ~same)))
+    new[1:] = ordered[1:] != ordered[:-1]
+    ordered = ids[order]
+    new[1:] |= ordered[1:] != ordered[:-1]
+    own = np.flatnonzero(new)
     sizes = np.diff(np.append(own, len(order)))
     turn = np.arange(len(order)) - np.repeat(own, sizes)
     first = order[firsts + np.minimum(turn, sizes[np.searchsorted(own, firsts)] - 1)]
@@ -104,23 +109,37 @@ def link_to_first(grams: np.ndarray, ids: np.ndarray, places: np.ndarray, bits:
     return np.sort(links, order=["doc_id", "place"]), order[~other]
 
 
+def packed_seeds(grams: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Seeds of one fragment as bytes: each document's id once, with its number of seeds; places byte by byte, to compress well."""
+    begins = starts_of_runs(ids)
+    return (grams.astype("<u8").view("u1").reshape(-1, 8)[:, :HASH_BYTES].tobytes(), ids[begins].astype("<i8").tobytes(),
+            np.diff(np.append(begins, len(ids))).astype("<i4").tobytes(), places.astype("<i4").view("u1").reshape(-1, 4).T.tobytes())
+
+
+def unpacked_seeds(grams: bytes, ids: bytes, sizes: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes = np.zeros((len(grams) // HASH_BYTES, 8), "u1")
+    hashes[:, :HASH_BYTES] = np.frombuffer(grams, "u1").reshape(-1, HASH_BYTES)
+    return (hashes.view("<u8").ravel(), np.repeat(np.frombuffer(ids, "<i8"), np.frombuffer(sizes, "<i4")),
+            np.ascontiguousarray(np.frombuffer(places, "u1").reshape(4, -1).T).view("<i4").ravel())
+
+
 def _seeds(fragments: int, bits: int):
     """Seeds by fragment of their hashes, and links between the documents of one task."""
     def sent(held: list[tuple[np.ndarray, ...]], turn: int) -> pa.RecordBatch:
         grams, ids, places = (np.concatenate(x) for x in zip(*held, strict=True))
         links, firsts = link_to_first(grams, ids, places, bits)
-        grams, ids, places = grams[firsts], ids[firsts], places[firsts]
-        fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+        firsts.sort()  # as they were read: a document's seeds stay together
+        fragment = ((grams[firsts] >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(fragment, kind="stable")
-        grams, ids, places, fragment = grams[order], ids[order], places[order], fragment[order]
-        rows = [(int(fragment[a]), grams[a:b].tobytes(), ids[a:b].tobytes(), places[a:b].tobytes(), b"")
+        firsts, fragment = firsts[order], fragment[order]
+        rows = [(int(fragment[a]), *packed_seeds(grams[firsts[a:b]], ids[firsts[a:b]], places[firsts[a:b]]), b"")
                 for a, b in runs(fragment)]
         # Links only pass through, so they go wherever there is room.  Column by column they compress well.
-        rows += [((turn + i) % fragments, b"", b"", b"", b"".join(part[c].tobytes() for c in LINK.names))
+        rows += [((turn + i) % fragments, b"", b"", b"", b"", b"".join(part[c].tobytes() for c in LINK.names))
                  for i, part in enumerate(np.array_split(links, min(fragments, 1 + len(links) // 10_000))) if len(part)]
         first, *rest = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)],
-                                          ["fragment", "grams", "ids", "places", "links"])
+                                          ["fragment", "grams", "ids", "sizes", "places", "links"])
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, turn = [], 0, TaskContext.get().partitionId() * 31
@@ -154,8 +173,7 @@ def _matches(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
             else:
                 fragments.setdefault(fragment, []).append(row)
     for fragment in list(fragments):
-        grams, ids, places = (np.frombuffer(b"".join(x), dtype=t)
-                              for x, t in zip(zip(*fragments.pop(fragment), strict=True), ("u8", "i8", "i4"), strict=True))
+        grams, ids, places = (np.concatenate(x) for x in zip(*(unpacked_seeds(*row) for row in fragments.pop(fragment)), strict=True))
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
