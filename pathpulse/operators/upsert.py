@@ -99,14 +99,14 @@ def replay_pulls(facts: DataFrame) -> DataFrame:
     return latest.select(*STAGE_COLUMNS, F.col("landed_at").alias("loaded_at"))
 
 
-def upsert_in_arrival_order(target: DataFrame, stage: DataFrame, now: dt.datetime) -> DataFrame:
+def upsert_in_arrival_order(target: DataFrame, stage: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Upsert where both sides carry ``batch_seq``, the pull that wrote each fact.
 
     A staged key replaces the stored rows of that key only when its pull is
     not older than theirs (stored rows without ``batch_seq`` are older than
     any pull); otherwise the staged rows are dropped.  Re-applying a pull
     therefore changes nothing but ``loaded_at``, and pulls may arrive in any
-    grouping and order.
+    grouping and order.  Without ``now`` staged rows keep their own ``loaded_at``.
     """
     staged = with_match_key(stage)
     stored = with_match_key(target)
@@ -116,7 +116,8 @@ def upsert_in_arrival_order(target: DataFrame, stage: DataFrame, now: dt.datetim
                .where(F.col("_stored_seq").isNull() | (F.col("_stage_seq") >= F.col("_stored_seq")))
                .select(*MATCH_KEY))
     kept = stored.join(winners, MATCH_KEY, "left_anti").drop("match_event")
-    added = (staged.join(winners, MATCH_KEY, "left_semi").drop("match_event")
-             .withColumn("loaded_at", F.lit(now).cast("timestamp")))
+    added = staged.join(winners, MATCH_KEY, "left_semi").drop("match_event")
+    if now is not None:
+        added = added.withColumn("loaded_at", F.lit(now).cast("timestamp"))
     cols = DAILY_HITS_COLUMNS + ["batch_seq"]
     return kept.select(*cols).unionByName(added.select(*cols))

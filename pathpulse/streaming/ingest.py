@@ -8,61 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pathpulse.operators import flatten
-from pathpulse.operators.upsert import latest_pull_per_key
-from pathpulse.schemas import STAGE_COLUMNS
 from pathpulse.session import join_path
 from pathpulse.sources.fact_store import FactStore, clustered
 from pathpulse.streaming.common import LANDED_PULL, file_stream
+from pathpulse.streaming.pull_log import PullLog
 
-RECORD_FIELDS = ["pull_id", "pos", "site_id", "path", "path_id", "event", "title", "count", "stats"]
+#: Micro-batches after which appended facts are folded into the store.
+FOLD_AFTER = 50
 
 
-def landed_pull_stage(batch: DataFrame) -> DataFrame:
-    """Facts a group of landed pulls stages: flattened, late days dropped, latest pull per key.
-
-    ``batch_seq`` stays on each row so the store can order it against
-    facts of pulls applied in earlier micro-batches.
-    """
-    headers = batch.select("pull_id", "batch_seq", "requested_start").distinct()
-    facts = (flatten.flatten_payload(batch.select(*RECORD_FIELDS))
-             .join(headers, "pull_id")
-             .where(F.col("date") >= F.col("requested_start")))
-    return latest_pull_per_key(facts).select(*STAGE_COLUMNS, "batch_seq")
-
-
-def refresh_site_daily_views(store: FactStore, totals_path: str, dates: list) -> None:
+def refresh_site_daily_views(log: PullLog | FactStore, totals_path: str, dates: list) -> None:
     """Recompute page-view totals per site and day for ``dates`` and overwrite those days."""
     if not dates:
         return
-    facts = store.facts().where(F.col("date").isin(dates) & (F.col("event") == F.lit(False)))
+    facts = log.facts(dates).where(F.col("event") == F.lit(False))
     totals = facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views"))
     # A row without site for each day: a day that lost its last page view is overwritten too.
-    days = store.spark.createDataFrame([(None, d, None) for d in dates], "site_id bigint, date date, views bigint")
+    days = log.spark.createDataFrame([(None, d, None) for d in dates], "site_id bigint, date date, views bigint")
     (clustered(totals.unionByName(days), "site_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(totals_path))
 
 
-def start_stream_ingest(spark: SparkSession, landing_dir: str, store: FactStore,
+def start_stream_ingest(spark: SparkSession, landing_dir: str, log: PullLog,
                         checkpoint_dir: str, totals_path: str | None = None,
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = None, fold_after: int = FOLD_AFTER,
                         clock=lambda: dt.datetime.now(dt.timezone.utc)) -> StreamingQuery:
-    """Apply every landed pull to the store as pulls arrive (``availableNow``).
+    """Add every landed pull to ``log`` as pulls arrive (``availableNow``); ``log.facts()`` has the result.
 
-    A pull must land as one file: it replaces facts whole.
-    ``store`` must track arrival.  With ``totals_path`` the per-site daily
-    page-view totals are refreshed for the days each micro-batch touched.
+    A pull may land as several files, together or one after the other.  With ``totals_path``
+    the per-site daily page-view totals are refreshed for the days each micro-batch touched.
     """
-    if not store.track_arrival:
-        raise ValueError("a streamed fact store must track arrival")
-    store.ensure_tables()
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        work = join_path(checkpoint_dir, "work", f"epoch={epoch_id}")
-        staged, n = store.upsert_staged(landed_pull_stage(batch), clock(), work)
-        if totals_path is not None and n:
-            dates = [r[0] for r in staged.select("date").distinct().collect()]
-            refresh_site_daily_views(store, totals_path, dates)
+        staged = log.append(batch, epoch_id, clock())
+        if totals_path is not None:
+            refresh_site_daily_views(log, totals_path, [r[0] for r in staged.select("date").distinct().collect()])
+        if (epoch_id + 1) % fold_after == 0:
+            log.fold(join_path(checkpoint_dir, "work", f"epoch={epoch_id}"))
 
     stream = file_stream(spark, landing_dir, LANDED_PULL, max_files_per_trigger)
     return (stream.writeStream
@@ -72,9 +53,9 @@ def start_stream_ingest(spark: SparkSession, landing_dir: str, store: FactStore,
             .start())
 
 
-def initialize_site_daily_views(store: FactStore, totals_path: str) -> None:
+def initialize_site_daily_views(log: PullLog, totals_path: str) -> None:
     """Write the per-site daily page-view totals of all stored facts."""
-    facts = store.facts().where(F.col("event") == F.lit(False))
+    facts = log.facts().where(F.col("event") == F.lit(False))
     totals = clustered(facts.groupBy("site_id", "date").agg(F.sum("hits").alias("views")), "site_id")
     totals.write.mode("overwrite").partitionBy("date").parquet(totals_path)
 
