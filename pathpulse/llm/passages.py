@@ -58,7 +58,7 @@ BLOCK = 32
 #: Chains whose words a task unpacks at once.
 UNPACKED = 256
 #: Seeds among which a task links documents before it sends the first ones' on.
-HELD_SEEDS = 700_000
+HELD_SEEDS = 400_000
 FACTOR = np.uint64(0xD1342543DE82EF95)
 LINK = np.dtype([("doc_id", "<i8"), ("source_id", "<i8"), ("place", "<i4"), ("source_place", "<i4")])
 SEED_COLUMNS = "fragment int, grams binary, ids binary, sizes binary, places binary, links binary"
