@@ -10,20 +10,25 @@ Three readers:
   a new ``max_daily``) stays visible.
 * :func:`stat_fields` - tolerant reading of the series elements.
 
-``daily`` is always kept as the JSON value's text (``5`` gives '5', ``true``
-gives 'true'), so both conversion modes can be applied later.
+``daily`` is always kept as the JSON value's text (``5`` gives '5', ``1.50``
+'1.50', ``true`` 'true'), so both conversion modes can be applied later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pathpulse.functions.json_text import is_one_json_value
+from pathpulse.functions.json_text import is_one_json_value, numbers_as_text
 from pathpulse.schemas import PAYLOAD
 
 RESPONSE_META = ("response_id", "site_id", "batch_seq", "file_name")
 HIT_FIELDS = ["path", "path_id", "event", "title", "count", "stats"]
+# Fields read as text, in hit records and in their series.
+TEXT_FIELDS = ["path", "title", "day", "daily"]
+HITS = PAYLOAD["hits"].dataType
+MARKED_PAYLOAD = T.ArrayType(T.StructType([*PAYLOAD.fields, T.StructField("mark", T.LongType())]))
 STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 # A table of more columns than this means that keys are data, not field names.
@@ -35,11 +40,19 @@ def _meta(responses: DataFrame, meta) -> list[str]:
 
 
 def _known_hits(body: str) -> Column:
-    """The ``hits`` array under the fixed schema; a body that is not exactly one JSON value fails the job."""
+    """The ``hits`` array under the fixed schema; a body that is not exactly one JSON value fails the job.
+
+    A JSON reader ignores what follows the first value.  Each body is therefore
+    read as the first element of an array that a mark closes: unless the
+    mark is the second element, the body was no single value.
+    """
     text = F.col(body)
-    whole = (F.when(text.isNull() | is_one_json_value(text), text)
-             .otherwise(F.raise_error(F.lit("a response body is not valid JSON")).cast("string")))
-    return F.from_json(whole, PAYLOAD, STRICT).getField("hits")
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), numbers_as_text(text, TEXT_FIELDS), F.lit(', {"mark": '), mark, F.lit("}]")),
+                       MARKED_PAYLOAD, STRICT)
+    whole = (F.size(both) == 2) & F.coalesce(F.get(both, F.lit(1)).getField("mark") == mark, F.lit(False))
+    failure = F.raise_error(F.lit("a response body is not valid JSON")).cast(HITS)
+    return F.when(text.isNull() | whole, F.get(both, F.lit(0)).getField("hits")).otherwise(failure)
 
 
 def payload_scan(responses: DataFrame, meta=RESPONSE_META, body: str = "body") -> DataFrame:

@@ -73,7 +73,8 @@ GOOD = '{"hits":[{"path":"/a","path_id":1,"event":false,"title":"A","count":2,"s
 PLAIN = GOOD.replace(",7", "")
 
 
-@pytest.mark.parametrize("bad", ["", " ", '{"hits":[]} rest', '{"hits":[]},{"hits":[]}', '{"hits":[]', "{'hits':[]}", '{"hits":[]}} x', "hits"])
+@pytest.mark.parametrize("bad", ["", " ", '{"hits":[]} rest', '{"hits":[]},{"hits":[]}', '{"hits":[]', "{'hits':[]}", '{"hits":[]}} x', "hits",
+                                 '{"hits":[]}],[{"hits":[]}', '{"hits":[{"stats":[{"daily":01}]}]}'])
 def test_bodies_that_are_not_json(spark, bad):
     responses = bodies(spark, PLAIN, bad)
     for scan in (payload_scan, payload_scan_inferred):
@@ -200,3 +201,13 @@ def test_a_failed_snapshot_write_is_followed_by_a_good_one(spark):
     assert store.merge_responses(bodies(spark, '{"hits":[]}')) == 0
     assert store.restore(1) == 3 and [r.path for r in store.read().collect()] == ["/a"]
     assert sorted((r.version, r.snapshot_rows, r.responses) for r in store.versions().collect()) == [(1, 1, 1), (2, 2, 1), (3, 1, 1)]
+
+
+def test_numbers_read_as_text_stay_as_written(spark):
+    body = (r'{"hits":[{"path":"/a\"daily\": 5, b","title":": 5, \"daily\": 1.50",'
+            r'"stats":[{"day":"2025-01-01","daily":1.50},{"daily": 1e3 },{"daily":true},{"daily":"2.90"},{"daily":-0}]}]}')
+    responses = spark.createDataFrame([(1, body)], "response_id long, body string")
+    for scan in (payload_scan, payload_scan_inferred):
+        row = scan(responses).first()
+        assert (row.path, row.title) == ('/a"daily": 5, b', ': 5, "daily": 1.50')
+        assert [stat.daily for stat in row.stats] == ["1.50", "1e3", "true", "2.90", "-0"]
