@@ -179,22 +179,22 @@ def weekly_load(spark: SparkSession, tables_dir: str, warehouse: str,
                          now or dt.datetime.now(dt.timezone.utc), job.run_dir, force=force)
 
 
-def _weekly(spark: SparkSession, tables_dir: str, force: bool, name: str) -> DataFrame:
-    job = Job(spark, tables_dir, name)
+def loaded_store(job: Job, force: bool = False) -> FactStore:
+    """A store in the job's folder after the weekly load of every due site, as of the fixed load time."""
     store = open_store(job, seed_log=True)
     weekly_ingest(store, job.table("sites"), job.table("pulls"), _records(job),
                   LOAD_TIME, job.run_dir, force=force)
-    return store.facts()
+    return store
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly load of every site whose week is not yet logged, as of 2026-01-05 08:00 UTC."""
-    return _weekly(spark, tables_dir, False, "incremental_ingest")
+    return loaded_store(Job(spark, tables_dir, "incremental_ingest")).facts()
 
 
 def forced_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same load with force set: every site is re-read."""
-    return _weekly(spark, tables_dir, True, "forced_rerun")
+    return loaded_store(Job(spark, tables_dir, "forced_rerun"), force=True).facts()
 
 
 def _pull_counts(job: Job) -> DataFrame:
