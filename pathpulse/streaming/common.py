@@ -44,6 +44,16 @@ LANDED_RESPONSE = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# A single page view or click, with the fields that counting needs.
+LANDED_HIT = T.StructType([
+    T.StructField("hit_id", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("seen_at", T.TimestampType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("event", T.BooleanType()),
+    T.StructField("bot", T.BooleanType()),
+])
+
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
