@@ -82,6 +82,19 @@ def test_packing_places_each_id_once(spark, texts):
     assert all(len(p) <= 4 and sum(n for _, n in p) <= 64 for p in by_sequence.values())
 
 
+def test_packed_ids_equal_library_under_a_tight_loss_limit(spark, texts):
+    library = Tokenizer.from_str(tokenizer("byte_bpe_50k.json").decode())
+    ids = [np.array(library.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in texts]
+    limits, loss = packing.Limits(tokens=64, segments=8, loss_tokens=24), {}
+    prompts = docs(spark, texts).withColumn("context_tokens", F.lit(10))
+    for row in packing.pack(prompts, tokenizer("byte_bpe_50k.json"), 0, limits).collect():
+        piece = ids[row.doc_id][row.start:row.start + row.length]
+        assert (len(piece), row.doc_tokens, row.ids_crc32) == (row.length, len(ids[row.doc_id]), zlib.crc32(piece.tobytes()))
+        bearing = max(0, row.start + row.length - max(row.start, 10))
+        loss[row.sequence_id] = loss.get(row.sequence_id, 0) + bearing
+    assert max(loss.values()) == 24 and sum(loss.values()) == sum(max(0, len(i) - 10) for i in ids)
+
+
 def test_exact_dedup_remembers_batches(spark):
     index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test"), 4)
     first = spark.createDataFrame([(1, "x"), (2, "x"), (3, None), (4, "")], "doc_id long, text string")
