@@ -32,7 +32,7 @@ def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     if job is daily.flatten_payload and which == "odd":
         pytest.skip("the odd tables stage a fact without url; see test_null_url_fails")
-    assert_matches_sql(job(spark, tables), tables, sql)
+    assert_matches_sql(job(spark, tables), tables, sql, ordered=job is daily.flatten_for_export)
 
 
 def test_null_url_fails(spark, odd):
