@@ -134,10 +134,7 @@ def weekly_ingest(store: FactStore, sites: DataFrame, pulls: DataFrame, records:
     store.ensure_tables()
     week = runlog.current_week(now)
     due = (runlog.sites_due(sites, store.run_log(), now, job_name) if once_per_week and not force else sites).select("site_id")
-    # A latest fact older than this leaves the look-back limit as the start, so older days need no reading.
-    recent = now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=bootstrap_days - overlap_days)
-    starts = runlog.incremental_start(due, store.facts().where(F.col("date") >= F.lit(recent)), now,
-                                      bootstrap_days, overlap_days)
+    starts = runlog.incremental_start(due, store.latest_dates(), now, bootstrap_days, overlap_days)
     site_pulls = (pulls.where(F.col("landed_at") <= F.lit(now)).join(starts, "site_id")
                   .select("pull_id", "batch_seq", "landed_at",
                           F.greatest("requested_start", "start_date").alias("start")))
@@ -150,7 +147,7 @@ def weekly_ingest(store: FactStore, sites: DataFrame, pulls: DataFrame, records:
     payload_rows = (own.select(*RECORD_KEY, "site_id").distinct()
                     .groupBy("site_id").agg(F.count(F.lit(1)).alias("payload_rows")))
     staged_rows = staged.groupBy("site_id").agg(F.count(F.lit(1)).alias("upserted_rows"))
-    latest_after = store.facts().groupBy("site_id").agg(F.max("date").alias("latest_date"))
+    latest_after = store.latest_dates().withColumnRenamed("date", "latest_date")
     log = (due.join(payload_rows, "site_id", "left")
            .join(staged_rows, "site_id", "left")
            .join(latest_after, "site_id", "left")

@@ -36,6 +36,8 @@ def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime settings to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    # Tables have a folder per day; by default each one is listed in a task of its own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
 
 
 def shared_dir(spark: SparkSession) -> str:

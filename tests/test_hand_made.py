@@ -13,7 +13,7 @@ from pathpulse.plans.ingest import repair_dates, weekly_ingest
 from pathpulse.schemas import DAILY_HITS, RUN_LOG_COLUMNS
 from pathpulse.session import join_path, new_run_dir
 from pathpulse.sources.delimited import read_exact, write_exact
-from pathpulse.sources.fact_store import FactStore, NullValueError
+from pathpulse.sources.fact_store import LATEST, FactStore, NullValueError
 from pathpulse.sources.payload import payload_scan, payload_scan_inferred, stat_fields
 from pathpulse.sources.snapshot_store import SnapshotStore
 from pathpulse.sources.text_sink import read_tsv, write_tsv
@@ -139,6 +139,29 @@ def test_an_upsert_writes_only_its_dates_over_a_table_in_place(spark):
     assert short(store.facts()) == [(1, "/a", False, 1), (1, "/b", False, 9), (2, "/a", False, 3), (2, "/a", False, 3), (2, "/new", True, 1)]
 
 
+def test_a_write_counts_for_all_its_dates_or_none(spark):
+    root = new_run_dir(spark, "store")
+    store = FactStore(spark, root)
+    store.ensure_tables()
+    first = spark.createDataFrame([fact(1, "/a", False, 1), fact(2, "/a", False, 2), fact(3, "/a", False, 3)], DAILY_HITS)
+    store.import_facts(first)
+    # Made-up remains of a write that failed before it was listed.
+    lost = spark.createDataFrame([fact(1, "/a", False, 8), fact(9, "/a", False, 8)], DAILY_HITS)
+    lost.write.partitionBy("date").parquet(join_path(store.facts_path, "write=lost"))
+    spark.createDataFrame([("lost", fact(9, "/a", False, 8)[0], dt.date(2025, 3, 9))], LATEST).write.mode("append").parquet(store.latest_path)
+    assert short(store.facts()) == short(first)
+    assert [r.date.day for r in store.latest_dates().collect()] == [3]
+
+    began_earlier = store.facts()
+    stage = spark.createDataFrame([fact(1, "/a", None, 5), fact(2, "/b", False, 6)], DAILY_HITS).drop("loaded_at")
+    store.upsert(stage, NOW, join_path(root, "work"))
+    assert short(store.facts()) == [(1, "/a", None, 5), (2, "/a", False, 2), (2, "/b", False, 6), (3, "/a", False, 3)]
+    assert short(began_earlier) == short(first)
+    assert sorted(r.path[-2:] for r in store.superseded().collect()) == ["01", "02"]
+    kept = [r.path for r in store.superseded().collect()]
+    assert short(spark.read.option("basePath", store.facts_path).schema(DAILY_HITS).parquet(*kept)) == short(first)[:2]
+
+
 def test_a_stage_with_nulls_changes_nothing(spark):
     root = new_run_dir(spark, "store")
     store = FactStore(spark, root, base=spark.createDataFrame([fact(1, "/a", False, 1)], DAILY_HITS))

@@ -52,10 +52,10 @@ def test_site_buckets_change_layout_not_facts(spark, sf01):
         store.upsert(stage, ingest.LOAD_TIME, join_path(store.root, "work"))
     assert_same_rows(spark_rows(bucketed.facts()), spark_rows(plain.facts()))
     before = _file_times(bucketed.facts_path)
-    buckets = {p.split(os.sep)[1] for p in before}
+    buckets = {p.split(os.sep)[2] for p in before}
     assert len(buckets) >= 2 and buckets <= {f"site_bucket={b}" for b in range(4)}
 
-    # A load of one site rewrites only that site's bucket of the days it spans.
+    # A load of one site writes only that site's bucket of the days it spans.
     site = stage.select("site_id").first()[0]
     one_site = stage.where(F.col("site_id") == site).withColumn("hits", F.col("hits") + 1)
     for store in (plain, bucketed):
@@ -63,8 +63,8 @@ def test_site_buckets_change_layout_not_facts(spark, sf01):
     assert_same_rows(spark_rows(bucketed.facts()), spark_rows(plain.facts()))
     own = f"site_bucket={spark.createDataFrame([(site,)], 'site_id bigint').select(site_bucket(4)).first()[0]}"
     after = _file_times(bucketed.facts_path)
-    unchanged = {p for p in before if p in after and after[p] == before[p]}
-    assert {p for p in before if p.split(os.sep)[1] != own} <= unchanged
+    assert before.items() <= after.items()
+    assert {p.split(os.sep)[2] for p in after.keys() - before.keys()} == {own}
 
 
 def test_site_buckets_with_arrival_order(spark, sf001):
