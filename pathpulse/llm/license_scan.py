@@ -6,12 +6,15 @@ the corpus, rarest first.  A block that lacks all words of a template's prefix
 cannot reach the share, so only blocks around a prefix word are looked at
 (prefix filter), only if they have enough distinct words (length filter), and
 only if enough template words follow the first one found (positional filter).
-The words of a phrase must moreover stand next to each other.
+The words of a phrase must moreover stand next to each other, and those of a
+notice within little more than the notice's length.  Notices of related licenses
+differ in a word or two, so where several fit one place, the best fit counts.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +32,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Openings of license notices, found in any block that holds most of their words.
+#: Openings of license notices, found wherever most of their words stand together.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
@@ -37,17 +40,28 @@ NOTICES = {
     "the license": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "lesser general public license as published by the free software foundation": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "affero general public license as published by the free software foundation": "agpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met": "bsd",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is "
     "hereby granted": "isc",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution international license": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike international "
+    "license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives international "
+    "license": "cc-by-nc-nd",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-#: The share of a notice's distinct words that a block must hold.
+#: The share of a notice's distinct words that must stand together.
 NOTICE_SHARE = 0.8
-#: Blocks overlap by half, so that any passage of up to BLOCK / 2 words lies in one.
+#: Blocks have at least this many words and overlap by half, so that any match lies in one.
 BLOCK = 96
 
 #: Maps bytes to lower case, and those that are no part of a word to a space.
@@ -61,12 +75,18 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Template:
-    """A template's distinct words, rarest first, of which ``needed`` must be in a block."""
+    """A template's distinct words, rarest first, of which ``needed`` must stand within ``width`` words."""
 
     label: str
     phrase: tuple[bytes, ...] | None
     words: tuple[bytes, ...]
     needed: int
+    width: int
+
+    @property
+    def step(self) -> int:
+        """Half a block."""
+        return max(BLOCK // 2, self.width)
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -79,10 +99,9 @@ def order_templates(phrases: dict[str, str], notices: dict[str, str], share: flo
     for texts, phrase, least in ((phrases, True, 1.0), (notices, False, share)):
         for text, label in texts.items():
             words = tuple(text.encode().split())
-            if len(words) > BLOCK // 2:
-                raise ValueError(f"a template has at most {BLOCK // 2} words")
             ordered = tuple(sorted(set(words), key=lambda w: (frequency.get(w, 0), w)))
-            templates.append(Template(label, words if phrase else None, ordered, math.ceil(least * len(ordered))))
+            width = len(words) if phrase else len(words) * 5 // 4
+            templates.append(Template(label, words if phrase else None, ordered, math.ceil(least * len(ordered)), width))
     return templates
 
 
@@ -96,43 +115,70 @@ class Scanner:
             for word in template.prefix:
                 self.by_prefix.setdefault(word, []).append(template)
 
-    def scan(self, words: list[bytes]) -> tuple[dict[int, Template], dict[str, float]]:
-        """Phrase matches by first word, and the best share of each label's notices."""
+    def blocks(self, words: list[bytes]) -> Iterator[tuple[Template, int]]:
+        """Templates with the first word of each block that may hold them."""
         candidates: dict[tuple[int, int], Template] = {}
         for i in [i for i, word in enumerate(words) if word in self.by_prefix]:
             for template in self.by_prefix[words[i]]:
-                for block in {max(0, i // (BLOCK // 2) - 1), i // (BLOCK // 2)}:
+                for block in {max(0, i // template.step - 1), i // template.step}:
                     candidates[block, id(template)] = template
-        places: dict[tuple[int, str], Template] = {}
-        shares: dict[str, float] = {}
-        blocks: dict[int, set[bytes]] = {}
+        held: dict[tuple[int, int], set[bytes]] = {}
         for (block, _), template in candidates.items():
-            begin = block * BLOCK // 2
-            if block not in blocks:
-                blocks[block] = set(words[begin:begin + BLOCK])
-            share = self.share(template, blocks[block])
-            if not share:
-                continue
+            step = template.step
+            if (block, step) not in held:
+                held[block, step] = set(words[block * step:(block + 2) * step])
+            if self.meets(template, held[block, step]):
+                yield template, block * step
+
+    def scan(self, words: list[bytes]) -> tuple[dict[int, Template], dict[str, float]]:
+        """Phrase matches by first word, and the best share of each label's notices."""
+        places: dict[tuple[int, str], Template] = {}
+        fits: set[tuple[float, int, int, int, str]] = set()
+        for template, begin in self.blocks(words):
             if template.phrase is None:
-                shares[template.label] = max(share, shares.get(template.label, 0.0))
+                fits.update(self.fits(template, words, begin))
                 continue
             first, size = template.phrase[0], len(template.phrase)
-            for i in range(begin, min(begin + BLOCK, len(words) - size + 1)):
+            for i in range(begin, min(begin + 2 * template.step, len(words) - size + 1)):
                 if words[i] == first and tuple(words[i:i + size]) == template.phrase:
                     places[i, template.label] = template
-        return places, shares
+        return places, self.best(fits)
+
+    @staticmethod
+    def fits(template: Template, words: list[bytes], begin: int) -> Iterator[tuple[float, int, int, int, str]]:
+        """Every stretch of a block that holds enough of a notice: share, words found, end, width, label."""
+        wanted, inside = frozenset(template.words), Counter()
+        for end in range(begin, min(begin + 2 * template.step, len(words))):
+            if end - begin >= template.width and (gone := words[end - template.width]) in wanted:
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+            if words[end] in wanted:
+                inside[words[end]] += 1
+            if len(inside) >= template.needed:
+                yield len(inside) / len(wanted), len(inside), end + 1, template.width, template.label
+
+    @staticmethod
+    def best(fits: set[tuple[float, int, int, int, str]]) -> dict[str, float]:
+        """The best share of each label, without stretches that share a third of their words with a better one."""
+        widest = max((fit[3] for fit in fits), default=0)
+        kept: list[tuple[int, int]] = []
+        shares: dict[str, float] = {}
+        for share, _, end, width, label in sorted(fits, key=lambda fit: (-fit[0], -fit[1], *fit[2:])):
+            near = kept[bisect_left(kept, (end - widest, 0)):bisect_left(kept, (end + widest, 0))]
+            if all(3 * (min(end, e) - max(end - width, e - w)) < max(width, w) for e, w in near):
+                insort(kept, (end, width))
+                shares.setdefault(label, share)
+        return shares
 
     @staticmethod
-    def share(template: Template, block: set[bytes]) -> float:
-        """The share of the template's words in the block, or 0 if it is too small."""
+    def meets(template: Template, block: set[bytes]) -> bool:
+        """Whether the block holds enough of the template's words."""
         size, needed = len(template.words), template.needed
         if len(block) < needed:
-            return 0.0
+            return False
         first = next((i for i, word in enumerate(template.prefix) if word in block), size)
-        if size - first < needed:
-            return 0.0
-        found = sum(word in block for word in template.words[first:])
-        return found / size if found >= needed else 0.0
+        return size - first >= needed and sum(word in block for word in template.words[first:]) >= needed
 
 
 def word_frequencies(docs: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
@@ -157,7 +203,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     places where a phrase stands and the smallest and largest of their first
     words, counted from 0 (null if there is none); base_labels of the phrases and
     labels of phrases and notices, each distinct, sorted and comma-joined; and
-    score, the largest share of a template's words found in a block (0 if no
+    score, the largest share of a template's words found together (0 if no
     template is met).  A null or empty text has no words.
     """
     vocabulary = frozenset(word for text in (*phrases, *notices) for word in text.encode().split())
