@@ -18,9 +18,10 @@ def series_total(stats: F.Column) -> F.Column:
 
 def count_series_mismatch(records: DataFrame) -> DataFrame:
     """Records whose sent total is NULL or differs from the sum of their series."""
-    checked = dedupe_records(records).select(
+    # Summed before copies are dropped, so that no series is sorted or shuffled.
+    totals = records.select(
         "pull_id", "pos", "site_id", "path", "count", series_total(F.col("stats")).alias("series_total"))
-    return checked.where(F.col("count").isNull() | (F.col("count") != F.col("series_total")))
+    return dedupe_records(totals).where(F.col("count").isNull() | (F.col("count") != F.col("series_total")))
 
 
 def path_id_conflicts(records: DataFrame) -> DataFrame:
