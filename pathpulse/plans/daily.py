@@ -172,9 +172,10 @@ def filter_positive_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series elements on or after their pull's requested start day."""
     job = Job(spark, tables_dir)
-    elements = series.explode_stats(_records(job).drop("created_at")).select(*ELEMENT_COLUMNS)
     pulls = job.table("pulls").select("pull_id", "requested_start")
-    return series.filter_since(elements.join(pulls, "pull_id")).select(
+    # Joined before the series are unnested: a record is shuffled once, not once for each element.
+    elements = series.explode_stats(_records(job).drop("created_at").join(pulls, "pull_id"))
+    return series.filter_since(elements).select(
         *ELEMENT_COLUMNS, "requested_start")
 
 

@@ -1,6 +1,7 @@
 """What is shuffled stays small: whole records at most, never their unnested series."""
 
 from pathpulse.operators import quality
+from pathpulse.plans import daily
 
 
 def _plan(df) -> str:
@@ -14,3 +15,8 @@ def test_series_are_summed_before_copies_are_dropped(spark):
     found = quality.count_series_mismatch(records)
     assert [tuple(r) for r in found.collect()] == [(1, 1, 1, "/b", 5, 4)]
     assert "first(stats" not in _plan(found)
+
+
+def test_records_meet_their_pull_before_their_series_are_unnested(spark, sf001):
+    plan = _plan(daily.filter_since(spark, sf001))
+    assert plan.index("Generate") < plan.index("Join")
