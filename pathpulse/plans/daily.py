@@ -155,8 +155,7 @@ def project_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed(job: Job) -> DataFrame:
-    records = series.dedupe_records(_records(job).drop("created_at"))
-    return series.cast_stage(series.explode_stats(records))
+    return flatten.typed_elements(_records(job).drop("created_at"))
 
 
 def cast_stage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def pull_stage(records: DataFrame) -> DataFrame:
     """The facts that each pull of ``records`` stages on or after its requested start, with its ``batch_seq``."""
     headers = records.groupBy("pull_id").agg(F.max("batch_seq").alias("batch_seq"), F.min("requested_start").alias("requested_start"))
     failure = F.raise_error(F.lit("a daily fact without site was staged")).cast("boolean")
-    return (flatten.flatten_payload(records.select(*RECORD_FIELDS)).join(headers, "pull_id")
+    return (flatten.flatten_payload(records.select(*RECORD_FIELDS), headers)
             .where(F.col("date") >= F.col("requested_start"))
             .where(F.when(F.col("site_id").isNull() & (F.col("hits") > 0), failure).otherwise(F.lit(True)))
             .select(*STAGE_COLUMNS, "batch_seq"))

@@ -1,6 +1,8 @@
 """What is shuffled stays small: whole records at most, never their unnested series."""
 
-from pathpulse.operators import quality
+import datetime as dt
+
+from pathpulse.operators import flatten, quality, upsert
 from pathpulse.plans import daily
 
 
@@ -20,3 +22,38 @@ def test_series_are_summed_before_copies_are_dropped(spark):
 def test_records_meet_their_pull_before_their_series_are_unnested(spark, sf001):
     plan = _plan(daily.filter_since(spark, sf001))
     assert plan.index("Generate") < plan.index("Join")
+
+
+def _landed(spark):
+    records = spark.createDataFrame(
+        [(1, 0, 1, "/a", 7, False, "A", [("2025-03-01", "2"), ("2025-03-02", "3.9"), (None, "x")])] * 2
+        + [(2, 0, 1, "/a", 7, False, None, [("2025-03-02", "5"), ("2025-02-01", "1")])],
+        "pull_id bigint, pos int, site_id bigint, path string, path_id bigint, event boolean, title string, "
+        "stats array<struct<day:string,daily:string>>")
+    start = dt.date(2025, 3, 1)
+    pulls = spark.createDataFrame([(1, 10, start), (2, 11, start)], "pull_id bigint, batch_seq bigint, requested_start date")
+    return records, pulls
+
+
+def _rows(df, *columns):
+    """Rows of ``df``, whose series must not be unnested before its last shuffle."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan[:plan.index("Generate")]
+    return sorted(tuple(str(value) for value in row) for row in df.select(*columns).collect())
+
+
+def test_facts_of_a_pull_are_summed_where_its_records_are(spark):
+    records, _ = _landed(spark)
+    assert _rows(flatten.flatten_payload(records), "pull_id", "date", "hits", "title") == [
+        ("1", "2025-03-01", "2", "A"), ("1", "2025-03-02", "3", "A"), ("2", "2025-02-01", "1", "None"), ("2", "2025-03-02", "5", "None")]
+
+
+def test_pulls_are_compared_where_the_records_of_a_page_are(spark):
+    records, pulls = _landed(spark)
+    facts = flatten.flatten_payload(records, pulls, by_page=True)
+    assert _rows(upsert.latest_pull_per_key(facts), "date", "hits", "batch_seq") == [
+        ("2025-02-01", "1", "11"), ("2025-03-01", "2", "10"), ("2025-03-02", "5", "11")]
+    assert _rows(flatten.daily_rollup(records, pulls), "date", "hits", "title") == [
+        ("2025-02-01", "1", "None"), ("2025-03-01", "2", "A"), ("2025-03-02", "8", "A")]
+    assert _rows(flatten.positive_daily_totals(records), "date", "hits") == [
+        ("2025-02-01", "1"), ("2025-03-01", "2"), ("2025-03-02", "8")]
