@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathpulse.functions import day_to_date, to_int_lenient
-from pathpulse.operators.series import RECORD_KEY, dedupe_records
+from pathpulse.functions import to_int_lenient
+from pathpulse.operators.series import RECORD_KEY, dedupe_records, explode_stats, pack_series, unpack_series
 
 
 def series_total(stats: F.Column) -> F.Column:
@@ -44,14 +44,12 @@ def repeated_landings(records: DataFrame) -> DataFrame:
 
 def late_elements(records: DataFrame, pulls: DataFrame) -> DataFrame:
     """Per pull, the series elements dated before the day the pull asked for."""
-    elements = (dedupe_records(records)
-                .select("pull_id", "site_id", F.explode("stats").alias("e"))
-                .join(pulls.select("pull_id", "requested_start"), "pull_id")
-                .withColumn("day", day_to_date(F.col("e.day")))
+    packed = dedupe_records(pack_series(records.select("pull_id", "pos", "site_id", "stats"), strict=False))
+    elements = (explode_stats(unpack_series(packed.join(pulls.select("pull_id", "requested_start"), "pull_id")))
                 .where(F.col("day") < F.col("requested_start")))
     return (elements.groupBy("pull_id", "site_id")
             .agg(F.count(F.lit(1)).alias("late_elements"),
-                 F.sum(to_int_lenient(F.col("e.daily"))).alias("late_hits"),
+                 F.sum("daily").alias("late_hits"),
                  F.min("day").alias("earliest_day")))
 
 

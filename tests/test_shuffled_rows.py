@@ -57,3 +57,9 @@ def test_pulls_are_compared_where_the_records_of_a_page_are(spark):
         ("2025-02-01", "1", "None"), ("2025-03-01", "2", "A"), ("2025-03-02", "8", "A")]
     assert _rows(flatten.positive_daily_totals(records), "date", "hits") == [
         ("2025-02-01", "1"), ("2025-03-01", "2"), ("2025-03-02", "8")]
+
+
+def test_late_elements_are_counted_where_the_records_of_their_pull_are(spark):
+    records, pulls = _landed(spark)
+    assert _rows(quality.late_elements(records, pulls), "pull_id", "late_elements", "late_hits", "earliest_day") == [
+        ("2", "1", "1", "2025-02-01")]
