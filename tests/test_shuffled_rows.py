@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from pathpulse.operators import flatten, quality, upsert
+import pytest
+
+from pathpulse.operators import flatten, quality, upsert, weekly_runs
 from pathpulse.plans import daily
 
 
@@ -63,3 +65,29 @@ def test_late_elements_are_counted_where_the_records_of_their_pull_are(spark):
     records, pulls = _landed(spark)
     assert _rows(quality.late_elements(records, pulls), "pull_id", "late_elements", "late_hits", "earliest_day") == [
         ("2", "1", "1", "2025-02-01")]
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as large tables have them; small ones would be sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _stays_by_page(df) -> bool:
+    """Whether no fact is shuffled by its day: all rows of a page are in one place already."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return not any("Exchange" in line and "date#" in line and "url#" in line.partition("date#")[2] for line in plan.splitlines())
+
+
+def test_weekly_report_compares_facts_where_the_records_of_a_page_are(spark, shuffled_joins):
+    records, pulls = _landed(spark)
+    pulls = pulls.selectExpr("*", "1L as site_id", "timestamp'2025-03-05 00:00:00' + make_interval(0, 0, batch_seq - 10) as landed_at")
+    stored = spark.createDataFrame([(1, dt.date(2025, 3, 1), "/a", False, 2)], "site_id bigint, date date, url string, event boolean, hits bigint")
+    report = weekly_runs.weekly_report(stored, upsert.pull_facts(records, pulls), pulls, records)
+    assert _stays_by_page(report)
+    assert [tuple(r) for r in report.select("week_start", "upserted_rows", "changed_rows").orderBy("week_start").collect()] == [
+        (dt.date(2025, 3, 3), 2, 1), (dt.date(2025, 3, 10), 1, 1)]
