@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pathpulse.operators import flatten, quality, upsert, weekly_runs
-from pathpulse.plans import daily
+from pathpulse.plans import daily, ingest
 
 
 def _plan(df) -> str:
@@ -91,3 +91,7 @@ def test_weekly_report_compares_facts_where_the_records_of_a_page_are(spark, shu
     assert _stays_by_page(report)
     assert [tuple(r) for r in report.select("week_start", "upserted_rows", "changed_rows").orderBy("week_start").collect()] == [
         (dt.date(2025, 3, 3), 2, 1), (dt.date(2025, 3, 10), 1, 1)]
+
+
+def test_replaced_facts_are_found_where_the_records_of_a_page_are(spark, sf001, shuffled_joins):
+    assert _stays_by_page(ingest.delete_matching_keys(spark, sf001))
