@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathpulse.operators import flatten
-from pathpulse.operators.upsert import latest_pull_per_key, upsert_in_arrival_order
+from pathpulse.operators.upsert import latest_pull_per_key, with_appended
 from pathpulse.schemas import DAILY_HITS, DAILY_HITS_COLUMNS, STAGE_COLUMNS
 from pathpulse.session import join_path
 from pathpulse.sources.fact_store import FactStore
@@ -27,13 +27,16 @@ FACTS = T.StructType([*DAILY_HITS.fields, T.StructField("batch_seq", T.LongType(
 
 
 def pull_stage(records: DataFrame) -> DataFrame:
-    """The facts that each pull of ``records`` stages on or after its requested start, with its ``batch_seq``."""
+    """The facts that the pulls of ``records`` stage on or after their requested start, with their ``batch_seq``.
+
+    Of several pulls with a key only the latest one's facts are given, as the others never stand.
+    """
     headers = records.groupBy("pull_id").agg(F.max("batch_seq").alias("batch_seq"), F.min("requested_start").alias("requested_start"))
     failure = F.raise_error(F.lit("a daily fact without site was staged")).cast("boolean")
-    return (flatten.flatten_payload(records.select(*RECORD_FIELDS), headers)
-            .where(F.col("date") >= F.col("requested_start"))
-            .where(F.when(F.col("site_id").isNull() & (F.col("hits") > 0), failure).otherwise(F.lit(True)))
-            .select(*STAGE_COLUMNS, "batch_seq"))
+    facts = (flatten.flatten_payload(records.select(*RECORD_FIELDS), headers, by_page=True)
+             .where(F.col("date") >= F.col("requested_start"))
+             .where(F.when(F.col("site_id").isNull() & (F.col("hits") > 0), failure).otherwise(F.lit(True))))
+    return latest_pull_per_key(facts).select(*STAGE_COLUMNS, "batch_seq")
 
 
 class PullLog:
@@ -73,7 +76,8 @@ class PullLog:
             own = own.unionByName(earlier)
         staged = pull_stage(own).withColumn("loaded_at", F.lit(now).cast("timestamp"))
         path = join_path(self.facts_path, folder)
-        (staged.repartition("date").sortWithinPartitions("date", "site_id", "url")
+        # Sorted by day, so that readers of some days skip the row groups of others.
+        (staged.sortWithinPartitions("date", "site_id", "url")
          .write.mode("overwrite").parquet(path))
         return self.spark.read.schema(T.StructType(FACTS.fields[:-1])).parquet(path)
 
@@ -82,17 +86,17 @@ class PullLog:
         through = self.spark.read.schema("through long").parquet(self.folded_path).agg(F.max("through")).first()[0]
         return -1 if through is None else through
 
-    def _latest(self) -> DataFrame:
-        """Of the facts that the store lacks, those of the latest pull for each key; a pull counts as it last landed."""
+    def _appended(self) -> DataFrame:
+        """The facts that the store lacks, each with its ``turn``: a pull counts as it last landed."""
         facts = self._read(self.facts_path, FACTS.fields[:-1]).where(F.col("epoch") > self._folded())
-        return latest_pull_per_key(facts.withColumn("turn", F.struct("batch_seq", "epoch")), "turn").drop("turn", "epoch")
+        return facts.withColumn("turn", F.struct("batch_seq", "epoch")).drop("epoch")
 
     def facts(self, dates: list[dt.date] | None = None) -> DataFrame:
         """All facts as if the pulls had been applied one by one, or those of ``dates`` alone."""
-        stored, staged = self.store.stored(), self._latest()
+        stored, appended = self.store.stored(), self._appended()
         if dates is not None:
-            stored, staged = (df.where(F.col("date").isin(dates)) for df in (stored, staged))
-        return upsert_in_arrival_order(stored, staged).select(*DAILY_HITS_COLUMNS)
+            stored, appended = (df.where(F.col("date").isin(dates)) for df in (stored, appended))
+        return with_appended(stored, appended, "turn").select(*DAILY_HITS_COLUMNS)
 
     def fold(self, work_dir: str) -> int:
         """Write the appended facts into the store, each touched day once; returns their number.
@@ -102,6 +106,6 @@ class PullLog:
         last = self._read(self.facts_path, FACTS.fields[:-1]).agg(F.max("epoch")).first()[0]
         if last is None or last <= self._folded():
             return 0
-        count = self.store.upsert(self._latest(), None, work_dir)
+        count = self.store.upsert(latest_pull_per_key(self._appended(), "turn").drop("turn"), None, work_dir)
         self.spark.createDataFrame([(last,)], "through long").write.mode("append").parquet(self.folded_path)
         return count

@@ -95,3 +95,18 @@ def test_weekly_report_compares_facts_where_the_records_of_a_page_are(spark, shu
 
 def test_replaced_facts_are_found_where_the_records_of_a_page_are(spark, sf001, shuffled_joins):
     assert _stays_by_page(ingest.delete_matching_keys(spark, sf001))
+
+
+def test_appended_facts_are_compared_with_stored_ones_in_one_place(spark, shuffled_joins):
+    day = dt.date(2025, 3, 1)
+    columns = "site_id bigint, date date, url string, event boolean, hits bigint, path_id bigint, title string, loaded_at timestamp, batch_seq bigint"
+    fact = lambda url, event, hits, seq: (1, day, url, event, hits, None, None, None, seq)
+    stored = spark.createDataFrame([fact("/a", None, 1, None), fact("/a", None, 1, None), fact("/b", False, 2, 9), fact("/c", True, 3, None),
+                                    fact("/d", False, 4, None), fact("/d", False, 4, None)], columns)
+    appended = spark.createDataFrame([(*fact("/a", False, 5, 4), (4, 0)), (*fact("/a", False, 6, 5), (5, 0)), (*fact("/a", None, 7, 5), (5, 1)),
+                                      (*fact("/b", False, 8, 8), (8, 1)), (*fact("/c", False, 9, 8), (8, 1))],
+                                     columns + ", turn struct<batch_seq:bigint,epoch:bigint>")
+    left = upsert.with_appended(stored, appended, "turn")
+    assert _stays_by_page(left)
+    assert sorted((r.url, str(r.event), r.hits) for r in left.collect()) == [
+        ("/a", "None", 7), ("/b", "False", 2), ("/c", "False", 9), ("/c", "True", 3), ("/d", "False", 4), ("/d", "False", 4)]
